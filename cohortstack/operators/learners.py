@@ -21,11 +21,9 @@ from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,
-    LogisticRegression,
     MultilayerPerceptronClassifier,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
@@ -128,41 +126,37 @@ class SparkLearner:
     """A learner backed by a stock MLlib probabilistic classifier."""
 
     name: str
-    make: object  # callable(n_rows, d, seed) -> estimator
+    make: object  # callable(n_rows, d, seed, **params) -> estimator
+    params: dict = field(default_factory=dict)
 
     def fit(self, train: DataFrame, features: Sequence[str], seed: int = 42) -> Fitted:
         data = training_order(_with_x(train, features).withColumn("_label", F.col(LABEL).cast("double")))
         n = data.count()
-        est = self.make(n, len(features), seed)
+        est = self.make(n, len(features), seed, **self.params)
         model = _spark_pipeline(est).fit(data)
         return SparkFitted(self.name, list(features), model)
 
 
-def _logistic(n, d, seed):
-    # sklearn-style C = 1: 0.5 ||w||^2 + sum log loss == n * (mean loss + (1/n) * 0.5 ||w||^2)
-    return LogisticRegression(regParam=1.0 / max(n, 1), elasticNetParam=0.0, standardization=False, maxIter=100, tol=1e-6)
-
-
-def _forest(n, d, seed):
-    return RandomForestClassifier(numTrees=100, featureSubsetStrategy="sqrt", impurity="gini", maxDepth=30,
+def _forest(n, d, seed, trees=100, depth=30, subset="sqrt"):
+    return RandomForestClassifier(numTrees=trees, featureSubsetStrategy=subset, impurity="gini", maxDepth=depth,
                                   bootstrap=True, subsamplingRate=1.0, seed=seed)
 
 
-def _bagging(n, d, seed):
-    return RandomForestClassifier(numTrees=10, featureSubsetStrategy="all", impurity="gini", maxDepth=30,
+def _bagging(n, d, seed, trees=10, depth=30):
+    return RandomForestClassifier(numTrees=trees, featureSubsetStrategy="all", impurity="gini", maxDepth=depth,
                                   bootstrap=True, subsamplingRate=1.0, seed=seed)
 
 
-def _gbt(n, d, seed):
-    return GBTClassifier(maxIter=100, maxDepth=3, stepSize=0.1, lossType="logistic", seed=seed)
+def _gbt(n, d, seed, rounds=100, depth=3, rate=0.1):
+    return GBTClassifier(maxIter=rounds, maxDepth=depth, stepSize=rate, lossType="logistic", seed=seed)
 
 
-def _tree(n, d, seed):
-    return DecisionTreeClassifier(impurity="gini", maxDepth=30, seed=seed)
+def _tree(n, d, seed, depth=30, min_leaf=1):
+    return DecisionTreeClassifier(impurity="gini", maxDepth=depth, minInstancesPerNode=min_leaf, seed=seed)
 
 
-def _mlp(n, d, seed):
-    return MultilayerPerceptronClassifier(layers=[d, 100, 2], maxIter=200, seed=seed)
+def _mlp(n, d, seed, hidden=100, iters=200):
+    return MultilayerPerceptronClassifier(layers=[d, hidden, 2], maxIter=iters, seed=seed)
 
 
 # ---------------------------------------------------------------- custom, moment-based
@@ -420,22 +414,29 @@ class LogisticLearner:
 
 LEARNERS = {
     "logistic": LogisticLearner,
-    "random_forest": lambda: SparkLearner("random_forest", _forest),
-    "gradient_boosting": lambda: SparkLearner("gradient_boosting", _gbt),
-    "decision_tree": lambda: SparkLearner("decision_tree", _tree),
-    "bagging": lambda: SparkLearner("bagging", _bagging),
-    "mlp": lambda: SparkLearner("mlp", _mlp),
+    "random_forest": lambda **p: SparkLearner("random_forest", _forest, p),
+    "gradient_boosting": lambda **p: SparkLearner("gradient_boosting", _gbt, p),
+    "decision_tree": lambda **p: SparkLearner("decision_tree", _tree, p),
+    "bagging": lambda **p: SparkLearner("bagging", _bagging, p),
+    "mlp": lambda **p: SparkLearner("mlp", _mlp, p),
     "lda": LDALearner,
     "qda": QDALearner,
     "modified_huber": ModifiedHuberLearner,
 }
 
 
-def learner(name: str):
-    """The learner registered under ``name``; unknown names are an error."""
+def register(name: str, factory) -> None:
+    """Add a learner factory (keyword parameters in, learner with ``fit`` out)."""
+    LEARNERS[name] = factory
+
+
+def learner(name: str, **params):
+    """The learner registered under ``name`` with its parameters; unknown names are an error."""
+    import cohortstack.operators.learners_extra  # registers the remaining learners
+
     if name not in LEARNERS:
         raise ValueError(f"unknown learner {name!r}; known: {sorted(LEARNERS)}")
-    return LEARNERS[name]()
+    return LEARNERS[name](**params)
 
 
 def load_fitted(spark, path: str) -> Fitted:
