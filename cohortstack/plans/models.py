@@ -240,3 +240,88 @@ def score_saved_model(spark: SparkSession, root: str, path: str | None = None) -
     ext = study_ml_table(st, "external", panel, clean).df
     aligned = align_columns(ext, ["cohort", "id", "pheno", *loaded.features])
     return loaded.transform(sc.apply(aligned)).select(*SCORE_COLUMNS)
+
+
+def _regression_metrics(scored: DataFrame, name: str, runtime: float) -> DataFrame:
+    err = F.col("prediction") - F.col("target")
+    agg = scored.agg(
+        F.sqrt(F.avg(err * err)).alias("rmse"), F.avg(F.abs(err)).alias("mae"),
+        F.sum(err * err).alias("sse"), F.var_pop("target").alias("vt"), F.count(F.lit(1)).alias("n"),
+        F.var_pop(err).alias("ve"),
+    )
+    return agg.select(
+        F.lit(name).alias("algorithm"), "rmse", "mae",
+        (1.0 - F.col("sse") / (F.col("vt") * F.col("n"))).alias("r2"),
+        (1.0 - F.col("ve") / F.col("vt")).alias("explained_variance"),
+        F.lit(float(runtime)).alias("runtime_seconds"),
+    )
+
+
+def compete_regressors(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """Continuous counterpart of the competition: predict the smell-test score from munged features."""
+    import time
+
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+
+    from cohortstack.operators.clinical import one_record_per_id
+
+    st = Study.load(spark, root)
+    df, feats = munged_table(st)
+    clin = one_record_per_id(st.clinical, st.samples).select("id", F.col("upsit").cast("double").alias("target"))
+    data = df.join(clin.where(F.col("target").isNotNull()), "id", "inner").withColumn(
+        "_vec", array_to_vector(L.feature_array(feats))).persist()
+    train, test = data.where(F.col("role") == "train"), data.where(F.col("role") == "test")
+    learners = [
+        ("linear", LinearRegression(featuresCol="_vec", labelCol="target", regParam=0.0)),
+        ("random_forest", RandomForestRegressor(featuresCol="_vec", labelCol="target", numTrees=100, seed=seed)),
+        ("gradient_boosting", GBTRegressor(featuresCol="_vec", labelCol="target", maxIter=100, maxDepth=3, stepSize=0.1, seed=seed)),
+    ]
+    out = None
+    for name, est in learners:
+        t0 = time.time()
+        model = est.fit(L.training_order(train))
+        runtime = time.time() - t0
+        part = _regression_metrics(model.transform(test), name, runtime)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def rank_features(spark: SparkSession, root: str, num_trees: int = 50, top_k: int = 50, seed: int = 42) -> DataFrame:
+    """Forest importance of every munged feature; the top k are selected."""
+    from pyspark.ml.classification import RandomForestClassifier
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.sql import Window
+
+    df, feats = munged_table(Study.load(spark, root))
+    train = L.training_order(df.where(F.col("role") == "train")).select(
+        array_to_vector(L.feature_array(feats)).alias("_vec"), F.col("pheno").cast("double").alias("_label"))
+    model = RandomForestClassifier(featuresCol="_vec", labelCol="_label", numTrees=num_trees, seed=seed).fit(train)
+    imp = model.featureImportances.toArray().tolist()
+    rows = spark.createDataFrame([(f, float(v)) for f, v in zip(feats, imp)], "feature string, importance double")
+    w = Window.orderBy(F.col("importance").desc(), F.col("feature"))  # one row per feature: small
+    ranked = rows.withColumn("rank", F.row_number().over(w).cast("int"))
+    return ranked.withColumn("selected", F.col("rank") <= top_k)
+
+
+def materialize_folds(spark: SparkSession, root: str, k: int = 5, folder: str | None = None, lazy: bool = True) -> DataFrame:
+    """Write samples, covariates, current phenotypes and clean calls per fold and role of the largest cohort."""
+    from cohortstack.operators.phenotypes import current_phenotypes
+    from cohortstack.operators.splits import kfold_assign
+    from cohortstack.plans.mltable import largest_discovery_cohort
+    from cohortstack.plans.prep import labelled_samples
+    from cohortstack.sources.folds import materialize
+
+    st = Study.load(spark, root)
+    cohort = largest_discovery_cohort(st)
+    lab = labelled_samples(st).where(F.col("cohort") == cohort)
+    assignment = kfold_assign(lab.select("cohort", "id", "fid", "iid"), k).persist()
+    key = ["cohort", "fid", "iid"]
+    tables = {
+        "samples": assignment.select(*key, "id"),
+        "covariates": st.covariates.where(F.col("cohort") == cohort),
+        "phenotypes": current_phenotypes(st.phenotypes).where(F.col("cohort") == cohort),
+        "calls": study_clean_calls(st).where(F.col("cohort") == cohort),
+    }
+    folder = folder or sinks.scratch_path(spark, "folds")
+    return materialize(spark, folder, assignment.select(*key, "fold"), tables, k, lazy)
