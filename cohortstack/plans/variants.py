@@ -221,3 +221,14 @@ def cross_cohort_study(spark: SparkSession, root: str, mode: str = "1SmE", metho
     report = _external_report(stack.transform(external)).persist()
     report.write.mode("overwrite").parquet(f"{folder}/report")
     return report.select("cohort", "n", "auc", "balanced_accuracy", "kappa", "log_loss")
+
+
+def shrink_effects(spark: SparkSession, root: str, heritability: float = 0.5) -> DataFrame:
+    """LD-aware ridge re-estimate of matched association effects per 1 Mb block (discovery samples)."""
+    from cohortstack.operators.shrink import shrink_effects as shrink
+
+    st = Study.load(spark, root)
+    h = G.kept(G.harmonize_alleles(st.gwas_stats, st.variants))
+    norm = G.normalize_summary_stats(st.gwas_stats).groupBy("snp").agg(F.max("n").alias("n"))
+    eff = h.join(norm, "snp").dropDuplicates(["snp"]).select("snp", "chrom", "pos", "beta_a1", "se", "n")
+    return shrink(eff, discovery_calls(st), heritability)
