@@ -161,11 +161,13 @@ def refit_best(spark: SparkSession, root: str, metric: str = "AUC", algorithms=t
 
 
 def tune_best(spark: SparkSession, root: str, max_tune: int = 50, folds: int = 5, metric: str = "AUC",
-              seed: int = 42, algorithms=tuple(SEL.DEFAULT_TWELVE)) -> DataFrame:
-    """Bounded search over the winner's settings; the tuned model is kept only if it beats the default."""
+              seed: int = 42, algorithms=tuple(SEL.DEFAULT_TWELVE), model_path: str | None = None) -> DataFrame:
+    """Bounded search over the winner's settings; the tuned model is kept (and saved) only if it beats the default."""
     _, feats, train, test, log, _ = _competition(spark, root, algorithms, seed)
     winner = SEL.pick(log, metric).first()["algorithm"]
     res = SEL.tune(train, feats, winner, max_tune, folds, metric, seed)
+    if res.kept and res.model is not None:
+        res.model.save(f"{model_path or sinks.scratch_path(spark, 'tuned')}/tuned")
     return spark.createDataFrame(
         [(res.algorithm, res.settings, res.untuned_mean, res.tuned_mean, res.kept)],
         "algorithm string, settings int, untuned_mean double, tuned_mean double, kept boolean",

@@ -139,7 +139,7 @@ def select_variants(spark: SparkSession, root: str, method: str = "PRSICE") -> D
 
 
 def prepared_tables(study: Study, method: str = "PRSICE", test_size: float = 0.25, seed: int = 42,
-                    first: str | None = None):
+                    first: str | None = None, panel: DataFrame | None = None):
     """Split every discovery cohort, select a panel on the first cohort's train part only,
     and build ML tables with roles train, test and external over that panel."""
     clean = study_clean_calls(study)
@@ -152,7 +152,8 @@ def prepared_tables(study: Study, method: str = "PRSICE", test_size: float = 0.2
     first_train = roles.where((F.col("cohort") == first) & (F.col("role") == "train")).select("cohort", "fid", "iid", "id")
     first_calls = clean.join(first_train.select("cohort", "fid", "iid"), ["cohort", "fid", "iid"], "left_semi")
     first_rows = lab.join(first_train.select("cohort", "id"), ["cohort", "id"], "left_semi")
-    panel = select_panel(study, method, first_calls, first_train, first_rows).persist()
+    if panel is None:
+        panel = select_panel(study, method, first_calls, first_train, first_rows).persist()
     d = study_ml_table(study, "discovery", panel, clean)
     e = study_ml_table(study, "external", panel, clean)
     dr = d.df.join(roles.select("cohort", "id", "role").dropDuplicates(["cohort", "id"]), ["cohort", "id"], "inner")
