@@ -39,12 +39,12 @@ def running_totals(
     parts = list(partition_by)
     order_cols = _as_cols(order)
     vals = {f"_v_{name}": expr for name, expr in sums.items()}
-    tagged = (
-        df.withColumns(vals)
-        .repartitionByRange(nblk, *_as_cols(parts), *order_cols)
-        .withColumn("_blk", F.spark_partition_id())
-    )
+    # Range bounds are sampled from the input and the input is then read again
+    # for the checkpoint: keep it cached for that span so it is computed once.
+    source = df.withColumns(vals).persist()
+    tagged = source.repartitionByRange(nblk, *_as_cols(parts), *order_cols).withColumn("_blk", F.spark_partition_id())
     tagged = cut_lineage(tagged)
+    source.unpersist()
 
     local_w = (
         Window.partitionBy("_blk", *parts)
