@@ -46,7 +46,9 @@ def recode_additive(clean: DataFrame, panel: DataFrame, variants: DataFrame | No
         flip = F.col("a1").isNotNull() & (F.col("counted_allele") != F.col("a1"))
     else:
         flip = F.lit(False)
-    calls = clean.join(p, "snp", "inner").select(
+    # The semi join first lets Catalyst push the panel filter below the call
+    # de-duplication aggregate, so only panel calls are ever aggregated.
+    calls = clean.join(p.select("snp"), "snp", "left_semi").join(p, "snp", "inner").select(
         *SAMPLE_KEY,
         F.concat(F.col("snp"), F.lit("_"), F.col("counted_allele")).alias("_col"),
         F.when(flip, 2 - F.col("dosage")).otherwise(F.col("dosage")).cast("tinyint").alias("dosage"),

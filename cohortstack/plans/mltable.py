@@ -44,7 +44,7 @@ class MLTable:
 
 def study_ml_table(study: Study, role: str = "discovery", panel: DataFrame | None = None, clean: DataFrame | None = None) -> MLTable:
     """ML table of the cohorts with ``role`` (discovery or external) over a panel."""
-    panel = default_panel(study) if panel is None else panel
+    panel = (default_panel(study) if panel is None else panel).persist()
     clean = study_clean_calls(study) if clean is None else clean
     cohorts = study.cohorts.where(F.col("role") == role).select("cohort")
     lab = labelled_samples(study).join(cohorts, "cohort", "left_semi")
