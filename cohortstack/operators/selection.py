@@ -183,6 +183,9 @@ def tune(train: DataFrame, features: Sequence[str], name: str, max_tune: int = 5
     space = SEARCH_SPACES.get(name, [])
     rng = random.Random(seed)
     settings = rng.sample(space, min(max_tune, len(space)))
+    if not settings:
+        # Nothing to try (no search space or no budget): the untuned model stands.
+        return TuneResult(name, 0, None, None, False, {}, None)
     data = cv_folds(train, folds, seed).persist()
     candidates = [{}] + settings
     with ThreadPoolExecutor(max_workers=max(1, min(threads, len(candidates)))) as pool:
