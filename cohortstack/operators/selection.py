@@ -74,7 +74,7 @@ class Entry:
 
 
 def fit_many(train: DataFrame, features: Sequence[str], names: Sequence[str], seed: int,
-             params: dict | None = None, threads: int = 4) -> list[Entry]:
+             params: dict | None = None, threads: int = 8) -> list[Entry]:
     """Fit each named learner on the same training rows; unknown names raise before any fit."""
     makers = [(i + 1, n, learner(n, **(params or {}).get(n, {}))) for i, n in enumerate(names)]
     train = train.persist()
@@ -90,7 +90,7 @@ def fit_many(train: DataFrame, features: Sequence[str], names: Sequence[str], se
 
 
 def compete(train: DataFrame, test: DataFrame, features: Sequence[str], names: Sequence[str], seed: int = 42,
-            threads: int = 4) -> tuple[DataFrame, list[Entry]]:
+            threads: int = 8) -> tuple[DataFrame, list[Entry]]:
     """Competition log: one metric row per learner on the test rows, in list order, with runtime."""
     entries = fit_many(train, features, names, seed, threads=threads)
     scored = None
@@ -173,7 +173,7 @@ class TuneResult:
 
 
 def tune(train: DataFrame, features: Sequence[str], name: str, max_tune: int = 50, folds: int = 5,
-         metric: str = "AUC", seed: int = 42, threads: int = 4) -> TuneResult:
+         metric: str = "AUC", seed: int = 42, threads: int = 8) -> TuneResult:
     """Bounded random search scored by mean fold metric; keep the best only if it beats the default.
 
     At most ``max_tune`` settings from the learner's search space are drawn
