@@ -15,7 +15,7 @@ from cohortstack.operators import prs as P
 from cohortstack.operators import stacking as STK
 from cohortstack.operators.splits import holdout_split
 from cohortstack.plans.genotypes import study_clean_calls
-from cohortstack.plans.mltable import MLTable, default_panel, study_ml_table
+from cohortstack.plans.mltable import MLTable, study_ml_table
 from cohortstack.plans.prep import labelled_samples
 from cohortstack.sources import sinks
 from cohortstack.sources.tables import Study
