@@ -24,10 +24,10 @@ COVARIATES = ["age", "sex", *[f"pc{i}" for i in range(1, 11)]]
 
 
 def discovery_calls(study: Study, clean: DataFrame | None = None) -> DataFrame:
-    """Clean calls of the discovery cohorts, persisted: LD jobs read them several times."""
+    """Clean calls of the discovery cohorts (not cached: the calls are the largest table)."""
     clean = study_clean_calls(study) if clean is None else clean
     disc = study.cohorts.where(F.col("role") == "discovery").select("cohort")
-    return clean.join(disc, "cohort", "left_semi").persist()
+    return clean.join(disc, "cohort", "left_semi")
 
 
 def ld_pairs(spark: SparkSession, root: str, window: int = 250_000, min_r2: float = 0.0) -> DataFrame:
