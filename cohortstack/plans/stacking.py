@@ -74,10 +74,15 @@ def _expert_rows(spark, root, seed=42):
     return expert_rows.persist(), meta_rows.persist(), feats
 
 
-def fit_algorithm_experts(spark: SparkSession, root: str, seed: int = 42, max_tune: int = 10, experts=tuple(EXPERTS)) -> DataFrame:
-    """One trained and tuned expert per algorithm on the expert part of the training rows."""
+def fit_algorithm_experts(spark: SparkSession, root: str, seed: int = 42, max_tune: int = 10, experts=tuple(EXPERTS),
+                          path: str | None = None) -> DataFrame:
+    """One trained and tuned expert per algorithm on the expert part of the training rows;
+    each expert is saved with its column list (the tuned model when it was kept)."""
     expert_rows, _, feats = _expert_rows(spark, root, seed)
     fitted = K.fit_algorithm_experts(expert_rows, feats, list(experts), seed, max_tune)
+    folder = path or sinks.scratch_path(spark, "experts")
+    for e in fitted:
+        e.model.save(f"{folder}/{e.name}")
     return _expert_table(spark, fitted)
 
 
@@ -187,13 +192,16 @@ def group_experts(rows: DataFrame, feats: list[str], group: str, seed: int, max_
         return list(pool.map(one, groups))
 
 
-def fit_cohort_experts(spark: SparkSession, root: str, seed: int = 42, max_tune: int = 0) -> DataFrame:
-    """One expert per discovery cohort with at least 40 labelled training rows."""
+def fit_cohort_experts(spark: SparkSession, root: str, seed: int = 42, max_tune: int = 0, path: str | None = None) -> DataFrame:
+    """One expert per discovery cohort with at least 40 labelled training rows, each saved with its columns."""
     st = Study.load(spark, root)
     df, feats = munged_table(st)
     t = study_ml_table(st)
     train = df.where(F.col("role") == "train").drop("role").persist()
     res = group_experts(train, feats, "cohort", seed, max_tune, raw=t.df, panel=t.panel)
+    folder = path or sinks.scratch_path(spark, "cohort-experts")
+    for g, e, _ in res:
+        e.model.save(f"{folder}/{g}")
     return spark.createDataFrame(
         [(g, e.algorithm, len(e.model.features), e.trained_mean, e.tuned_mean) for g, e, _ in res],
         "cohort string, algorithm string, features int, trained_mean double, tuned_mean double",
