@@ -92,7 +92,7 @@ class SparkFitted(Fitted):
 
     def save(self, path: str) -> None:
         self.model.write().overwrite().save(f"{path}/pipeline")
-        _write_meta(self.model._sc, path, self._meta("spark", extra=self.extra))
+        _write_meta(None, path, self._meta("spark", extra=self.extra))
 
 
 def _write_meta(sc, path: str, meta: dict) -> None:
@@ -452,6 +452,8 @@ def load_fitted(spark, path: str) -> Fitted:
     return _load_extra(spark, meta, path)
 
 
-def _load_extra(spark, meta, path):  # extended below by other learner modules
-    raise ValueError(f"unknown model kind {meta['kind']}")
+def _load_extra(spark, meta, path):
+    from cohortstack.operators.learners_extra import load_extra
+
+    return load_extra(spark, meta, path)
 

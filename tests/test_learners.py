@@ -65,3 +65,14 @@ def test_saved_model_scores_identically(spark, tmp_path):
     a = {r.id: r.probability for r in model.transform(test).collect()}
     b = {r.id: r.probability for r in loaded.transform(test.select("id", "pheno", "c", "b", "a", "cohort")).collect()}
     assert a == pytest.approx(b)
+
+
+def test_saved_spark_model_scores_identically(spark, tmp_path):
+    df = make(spark, 200, seed=9)
+    model = L.learner("decision_tree", depth=4).fit(df.where("role='train'"), ["a", "b", "c"])
+    model.save(str(tmp_path / "tree"))
+    loaded = L.load_fitted(spark, str(tmp_path / "tree"))
+    test = df.where("role='test'")
+    a = {r.id: r.probability for r in model.transform(test).collect()}
+    b = {r.id: r.probability for r in loaded.transform(test).collect()}
+    assert a == pytest.approx(b)
