@@ -91,7 +91,7 @@ class SparkFitted(Fitted):
         return scored.withColumn("probability", p.cast("double")).drop("_x", "_vec", "_prob", "_raw", "_pred")
 
     def save(self, path: str) -> None:
-        self.model.write().overwrite().save(f"{path}/pipeline")
+        self.model.write().save(f"{path}/pipeline")
         _write_meta(None, path, self._meta("spark", extra=self.extra))
 
 
@@ -99,7 +99,7 @@ def _write_meta(sc, path: str, meta: dict) -> None:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.getActiveSession()
-    spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").text(f"{path}/meta")
+    spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("errorifexists").text(f"{path}/meta")
 
 
 def _read_meta(spark, path: str) -> dict:

@@ -1,9 +1,9 @@
 """Write-side jobs: ingestion with quarantine, clinical records with rejects, prepared
 tables with a reusable panel, and saved experts. Output folders are arguments.
 
-Reruns are safe: partitioned outputs use dynamic partition overwrite (a rerun
-replaces exactly the partitions it writes, leaving one copy of each), whole
-tables are swapped in atomically, and a panel already written is reused.
+Reruns are safe: every table, partitioned or not, is written to a staging folder
+and swapped in atomically (a rerun leaves one current copy), and a panel already
+written is reused.
 """
 
 from __future__ import annotations
@@ -25,8 +25,7 @@ def ingest_calls_job(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Write clean calls partitioned by cohort and quarantined rows with their reason."""
     st = Study.load(spark, root)
     clean = K.clean_calls(st.calls, st.samples, st.variants)
-    (clean.sortWithinPartitions("cohort", "snp").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("cohort").parquet(f"{out}/clean"))
+    write_table_atomic(clean.sortWithinPartitions("cohort", "snp"), f"{out}/clean", partition_by=["cohort"])
     bad = K.quarantine_reason(st.calls, st.samples, st.variants).where(F.col("reason").isNotNull())
     write_table_atomic(bad, f"{out}/quarantine")
     return spark.read.parquet(f"{out}/clean")

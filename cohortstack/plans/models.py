@@ -199,14 +199,14 @@ def train_classifiers(spark: SparkSession, root: str, folder: str | None = None,
     best = SEL.pick(log, metric).first()
     entry = next(e for e in entries if e.algorithm == best["algorithm"])
     entry.model.save(f"{folder}/model")
-    SEL.competition_columns(log).write.mode("overwrite").option("header", "true").csv(f"{folder}/competition")
+    SEL.competition_columns(log).write.mode("errorifexists").option("header", "true").csv(f"{folder}/competition")
     spark.createDataFrame([(best["algorithm"], best["balanced_accuracy_percent"])], "best_algorithm string, trained_mean double") \
-        .write.mode("overwrite").option("header", "true").csv(f"{folder}/best")
+        .write.mode("errorifexists").option("header", "true").csv(f"{folder}/best")
     preds = prediction_rows(entry.model, df).persist()
-    preds.write.mode("overwrite").parquet(f"{folder}/predictions")
+    preds.write.mode("errorifexists").parquet(f"{folder}/predictions")
     scored = preds.select("role", F.col("case_reported").alias("pheno"), F.col("case_probability").alias("probability"))
-    M.roc_curve(scored.where(F.col("role") == "test")).write.mode("overwrite").parquet(f"{folder}/roc")
-    M.probability_histogram(scored, by=["role"]).write.mode("overwrite").parquet(f"{folder}/histogram")
+    M.roc_curve(scored.where(F.col("role") == "test")).write.mode("errorifexists").parquet(f"{folder}/roc")
+    M.probability_histogram(scored, by=["role"]).write.mode("errorifexists").parquet(f"{folder}/histogram")
     return log.select(
         "algorithm", "auc_percent", "balanced_accuracy_percent", (F.col("algorithm") == best["algorithm"]).alias("winner")
     )
@@ -215,7 +215,7 @@ def train_classifiers(spark: SparkSession, root: str, folder: str | None = None,
 def save_with_scaling(model: L.Fitted, scaling: ML.Scaling, path: str, spark: SparkSession) -> None:
     """Save a model together with the training statistics its inputs were scaled with."""
     model.save(f"{path}/model")
-    spark.createDataFrame([(json.dumps(scaling.to_json()),)], "s string").coalesce(1).write.mode("overwrite").text(f"{path}/scaling")
+    spark.createDataFrame([(json.dumps(scaling.to_json()),)], "s string").coalesce(1).write.mode("errorifexists").text(f"{path}/scaling")
 
 
 def load_with_scaling(spark: SparkSession, path: str) -> tuple[L.Fitted, ML.Scaling]:

@@ -217,10 +217,10 @@ def cross_cohort_study(spark: SparkSession, root: str, mode: str = "1SmE", metho
     """Panel, experts and stack on the discovery cohorts, then a report per external cohort (written out)."""
     stack, external, panel = _stack_on_prepared(Study.load(spark, root), method, seed, mode, max_tune)
     folder = folder or sinks.scratch_path(spark, "study")
-    panel.write.mode("overwrite").parquet(f"{folder}/panel")
+    panel.write.mode("errorifexists").parquet(f"{folder}/panel")
     stack.save(f"{folder}/stack")
     report = _external_report(stack.transform(external)).persist()
-    report.write.mode("overwrite").parquet(f"{folder}/report")
+    report.write.mode("errorifexists").parquet(f"{folder}/report")
     return report.select("cohort", "n", "auc", "balanced_accuracy", "kappa", "log_loss")
 
 

@@ -32,9 +32,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     local-mode session without any setting gets a fresh folder of its own.
     """
     sc = spark.sparkContext
-    current = sc._jsc.sc().getCheckpointDir()
-    if current.isDefined():
-        return current.get()
+    current = sc.getCheckpointDir()
+    if current:
+        return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         if not sc.master.startswith("local"):

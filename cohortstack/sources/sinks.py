@@ -18,6 +18,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/cohortstack-out/{name}-{uuid.uuid4().hex[:12]}"
 
 
+# Tables swapped in by this process. A superseded version is deleted only when
+# this process wrote it; a version from an earlier run is kept beside the table.
+_WRITTEN_THIS_RUN: set[str] = set()
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -29,16 +34,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def write_table_atomic(df: DataFrame, path: str) -> str:
+def write_table_atomic(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Write Parquet to a staging folder, then swap it into ``path`` by renames.
 
-    Readers see either the old or the new table, never a half-written one; the
-    replaced version is removed only after the swap (this job made both).
+    Readers see either the old or the new table, never a half-written one. The
+    replaced version is removed only when this process wrote it earlier in the
+    same run; a version left by another run is kept as ``<path>.__old-<tag>``.
     """
     spark = df.sparkSession
     tag = uuid.uuid4().hex[:12]
     staging = f"{path.rstrip('/')}.__staging-{tag}"
-    df.write.mode("errorifexists").parquet(staging)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(staging)
     fs, target, jvm = _fs(spark, path)
     staged = jvm.org.apache.hadoop.fs.Path(staging)
     old = None
@@ -46,15 +55,16 @@ def write_table_atomic(df: DataFrame, path: str) -> str:
         old = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.__old-{tag}")
         fs.rename(target, old)
     fs.rename(staged, target)
-    if old is not None:
+    if old is not None and path in _WRITTEN_THIS_RUN:
         fs.delete(old, True)
+    _WRITTEN_THIS_RUN.add(path)
     return path
 
 
 def write_delimited(df: DataFrame, path: str, sep: str, header: bool = True) -> None:
     """Delimited text with a header per part file and NA for missing values."""
     (
-        df.write.mode("overwrite")
+        df.write.mode("errorifexists")
         .option("sep", sep)
         .option("header", str(header).lower())
         .option("nullValue", "NA")
@@ -70,4 +80,4 @@ def read_delimited(spark: SparkSession, path: str, sep: str, schema) -> DataFram
 
 def write_lines(df: DataFrame, column: str, path: str) -> None:
     """One value per line, no header."""
-    df.select(column).write.mode("overwrite").text(path)
+    df.select(column).write.mode("errorifexists").text(path)

@@ -34,3 +34,18 @@ def test_lazy_folds_skip_finished_and_reopen(spark, tmp_path):
     assert a == b
     assert read_fold(spark, folder, "t", 2, "test").count() == 3
     assert read_fold(spark, folder, "t", 2, "train").count() == 6
+
+
+def test_folds_ignore_stopped_runs_and_reruns_keep_one_copy(spark, tmp_path):
+    # Made-up sample keys and rows for the test.
+    samples = spark.createDataFrame([("K", f"f{i}", f"i{i}", i % 2 + 1) for i in range(6)], "cohort string, fid string, iid string, fold int")
+    table = spark.createDataFrame([("K", f"f{i}", f"i{i}", i) for i in range(6)], "cohort string, fid string, iid string, v int")
+    folder = str(tmp_path / "folds")
+    first = {tuple(r) for r in materialize(spark, folder, samples, {"t": table}, 2).collect()}
+    # A run that stopped before recording its folds leaves rows but no marker.
+    table.withColumn("fold", F.lit(1)).withColumn("role", F.lit("test")).write.partitionBy("fold", "role").parquet(
+        f"{folder}/t/run=rstopped")
+    again = {tuple(r) for r in materialize(spark, folder, samples, {"t": table}, 2, lazy=False).collect()}
+    assert first == again
+    assert read_fold(spark, folder, "t", 1, "test").count() == 3
+    assert read_fold(spark, folder, "t", 1, "train").count() == 3
