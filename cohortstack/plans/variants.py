@@ -17,6 +17,7 @@ from cohortstack.operators.splits import holdout_split
 from cohortstack.plans.genotypes import study_clean_calls
 from cohortstack.plans.mltable import MLTable, study_ml_table
 from cohortstack.plans.prep import labelled_samples
+from cohortstack.session import cut_lineage
 from cohortstack.sources import sinks
 from cohortstack.sources.tables import Study
 
@@ -110,7 +111,13 @@ def select_panel(study: Study, method: str, clean: DataFrame, samples: DataFrame
 
     PRSICE: clumping at p = 1 gives index variants; scores over them pick the
     best threshold L; the panel is the clump indexes at p1 = p2 = L.
+
+    Both methods read the clean calls several times (QC and LD, or two clumping
+    passes and a scoring pass). The clean calls come out of validation joins and
+    a de-duplicating aggregation, so they are written once to the shared
+    checkpoint folder instead of being rebuilt by every pass.
     """
+    clean = cut_lineage(clean)
     a1 = study.variants.select("snp", F.col("a1").alias("counted_allele")).dropDuplicates(["snp"])
     if method == "PRUNE":
         kept = LD.ld_prune(prune_candidates(study, clean), clean)
