@@ -8,7 +8,7 @@ on the number of rows of a partition.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -43,19 +43,22 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows whose texts hold about ``size`` bytes; one text is never cut."""
-    if not batch.num_rows:
-        return
-    _, bounds = text_bytes(batch.column(column))
+def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Row ranges of a text column that hold about ``size`` bytes each; one text is never cut."""
+    _, bounds = text_bytes(column)
     start = 0
-    while start < batch.num_rows:
+    while start < len(column):
         stop = max(start + 1, int(np.searchsorted(bounds, bounds[start] + size, "right")) - 1)
-        stop = min(stop, batch.num_rows)
-        yield batch.slice(start, stop - start)
+        yield start, min(stop, len(column))
         start = stop
 
 
+def by_slices(function: Callable[[pa.Array], pa.Array], column: pa.Array, size: int = SLICE_BYTES) -> pa.Array:
+    """Apply ``function`` to a text column slice by slice and put the results together."""
+    parts = [function(column.slice(a, b - a)) for a, b in slices(column, size)]
+    return pa.concat_arrays(parts or [function(column)])
+
+
 @lru_cache(maxsize=1)
 def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the odd base modulo 2^64, and of its inverse, up to 2^bits."""

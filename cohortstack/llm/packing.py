@@ -55,7 +55,8 @@ def tokenised_pieces(
 
         tokens = TextTokenizer(tokenizer)
         for batch in batches:
-            for part in slices(batch, "text", 4 << 20):
+            for a, b in slices(batch.column("text"), 4 << 20):
+                part = batch.slice(a, b - a)
                 rows, raw = [], []
                 for doc, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist(), strict=True):
                     own = np.append(tokens.ids(text or ""), np.uint32(end_id)).astype("<u4")
@@ -87,7 +88,7 @@ def _fill(lengths: np.ndarray, prices: np.ndarray, most: np.ndarray, size: int)
             weight = copies * int(lengths[i])
             with_it = best[: size + 1 - weight] + copies * prices[i]
             better = with_it > best[weight:] + 1e-12
-            best[weight:][better] = with_it[better]
+            np.copyto(best[weight:], with_it, where=better)
             steps.append((int(i), copies, better))
             left, copies = left - copies, 2 * copies
     pattern, room = np.zeros(len(lengths), np.int64), size

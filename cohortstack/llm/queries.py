@@ -5,7 +5,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cohortstack.llm.contamination import benchmark_hits, hit_words
+from cohortstack.llm.inner_product import top_products, whole_vectors
+from cohortstack.llm.language import predicted_language, train_language_model
 from cohortstack.llm.packing import pack_documents
 
 
@@ -17,3 +21,34 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces and their places in sequences of 2048 ids."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return pack_documents(_table(spark, folder, "documents"), tokenizer)
+
+
+def detected_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them (by a hash of the id)."""
+    documents = _table(spark, folder, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
+    model = train_language_model(documents.where(~held_out))
+    return documents.select(
+        "doc_id", held_out.alias("held_out"), predicted_language(documents, model).alias("found")
+    ).select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def highest_products(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hundredth vector, the ten others with the highest whole-number inner product."""
+    vectors = whole_vectors(_table(spark, folder, "embeddings"))
+    return top_products(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how many words lie in benchmark passages of ten words, and the items they come from."""
+    hits = benchmark_hits(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return hits.withColumn("n_hit", hit_words()).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        "starts",
+        "ends",
+    )
