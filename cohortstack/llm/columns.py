@@ -15,6 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cohortstack.session import checkpoint_dir
 
@@ -32,6 +33,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Tables with up to so many rows may be broadcast; larger ones are joined by shuffles.
+BROADCAST_ROWS = 500_000
+
+
+def perhaps_small(table: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if it has few enough rows."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and the n + 1 bounds between them; null counts as empty."""
     if isinstance(column, pa.ChunkedArray):

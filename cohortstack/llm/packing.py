@@ -77,12 +77,19 @@ def tokenised_pieces(
     )
 
 
-def _fill(lengths: np.ndarray, prices: np.ndarray, most: np.ndarray, size: int) -> tuple[float, np.ndarray]:
-    """The most valuable multiset of lengths within ``size`` (at most ``most`` of each), by dynamic programming."""
+def _fill(lengths: np.ndarray, prices: np.ndarray, most: np.ndarray | None, size: int) -> tuple[float, np.ndarray]:
+    """The most valuable multiset of lengths within ``size``, by dynamic programming.
+
+    It holds at most ``most`` of each length; without that limit, lengths that
+    others fill at no lower value are passed over.
+    """
     best = np.zeros(size + 1)
     steps: list[tuple[int, int, np.ndarray]] = []
-    for i in np.flatnonzero((prices > 1e-12) & (most > 0)):
-        left, copies = int(min(most[i], size // lengths[i])), 1
+    useful = np.flatnonzero((prices > 1e-12) & (True if most is None else most > 0))
+    for i in useful[np.argsort(-prices[useful] / lengths[useful], kind="stable")]:
+        if most is None and best[lengths[i]] >= prices[i] - 1e-12:
+            continue
+        left, copies = int(size // lengths[i] if most is None else min(most[i], size // lengths[i])), 1
         while left > 0:  # 1, 2, 4 ... copies at a time reach every count
             copies = min(copies, left)
             weight = copies * int(lengths[i])
@@ -110,7 +117,7 @@ def cutting_patterns(demand: dict[int, int], size: int) -> list[tuple[int, dict[
     amounts = wanted / np.diag(basis)
     while True:
         prices = np.linalg.solve(basis.T, np.ones(len(lengths)))
-        value, pattern = _fill(lengths, prices, wanted, size)
+        value, pattern = _fill(lengths, prices, None, size)
         # The program's optimum lies between total / value and total.
         if value <= 1 + 1e-9 or amounts.sum() * (1 - 1 / value) < 0.5:
             break

@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortstack.llm.contamination import benchmark_hits, hit_words
+from cohortstack.llm.html_text import main_text
 from cohortstack.llm.inner_product import top_products, whole_vectors
 from cohortstack.llm.language import predicted_language, train_language_model
+from cohortstack.llm.licences import licence_scan
+from cohortstack.llm.near_duplicates import near_duplicate_classes
 from cohortstack.llm.packing import pack_documents
+from cohortstack.llm.personal_data import KINDS, personal_data, train_field
+from cohortstack.llm.repeated_passages import without_repeats
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -52,3 +57,56 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         "starts",
         "ends",
     )
+
+
+def duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near duplicates that each document belongs to, named by its smallest id."""
+    return near_duplicate_classes(_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every page and its length in code points."""
+    return main_text(_table(spark, folder, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    documents = _table(spark, folder, "documents")
+    found = documents.select("doc_id", personal_data(documents, train_field(documents)).alias("found")).select("doc_id", "found.*")
+
+    def written(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, KINDS), F.sha2(written("base"), 256).alias("base_sha256"), written("spans").alias("spans"))
+
+
+def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats earlier passages of 100 bytes, and a digest of what stays."""
+    found = without_repeats(_table(spark, folder, "documents"))
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"),
+        F.size("starts").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def licence_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that each document names or quotes. The score is the largest share of a notice or phrase found."""
+    documents = _table(spark, folder, "documents")
+    found = documents.select("doc_id", licence_scan(documents).alias("found")).select("doc_id", "found.*")
+    named, quoted = F.col("places.label"), F.col("covers.label")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("places").cast("long").alias("n_base"),
+        F.array_min("places.start").cast("long").alias("first_word"),
+        F.array_max("places.start").cast("long").alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(named)), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(named, quoted)), ",").alias("labels"),
+        F.when(F.size("places") > 0, 1.0).otherwise(F.coalesce(F.array_max("covers.share"), F.lit(0.0))).alias("score"),
+    )
