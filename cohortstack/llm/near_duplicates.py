@@ -30,10 +30,10 @@ BANDS, ROWS = 26, 5
 REGISTERS = BANDS * ROWS
 
 #: Groups up to this size are compared in full.
-SMALL_GROUP = 24
+SMALL_GROUP = 8
 
 #: A large group is divided by this many further bands, so many times.
-_NEXT_BANDS, _LEVELS = 3, 5
+_NEXT_BANDS, _LEVELS = 2, 3
 
 
 def shingles(column: pa.Array, size: int = 5) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
