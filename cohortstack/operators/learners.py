@@ -365,6 +365,8 @@ def newton_linear(data: DataFrame, d: int, kind: str, pen: np.ndarray, max_iter:
         w = w + STEPS[best] * step
         if abs(objs[-1] - objs[best]) <= 1e-9 * max(1.0, abs(objs[-1])):
             break
+    else:
+        raise RuntimeError(f"{kind} did not converge in {max_iter} Newton steps")
     return w
 
 
@@ -373,7 +375,7 @@ class ModifiedHuberLearner:
 
     name = "modified_huber"
 
-    def __init__(self, alpha: float = 1e-4, max_iter: int = 12):
+    def __init__(self, alpha: float = 1e-4, max_iter: int = 300):
         self.alpha = alpha
         self.max_iter = max_iter
 

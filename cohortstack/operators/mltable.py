@@ -34,10 +34,11 @@ def panel_columns(panel: DataFrame) -> list[tuple[str, str]]:
 def recode_additive(clean: DataFrame, panel: DataFrame, variants: DataFrame | None = None) -> tuple[DataFrame, list[str]]:
     """Wide allele counts: one row per (cohort, fid, iid), one tinyint column per panel variant.
 
-    Calls count the variant's a1; a panel that counts a2 gets 2 - dosage. Absent,
-    missing and conflicted calls are null. Returns the frame and its panel
-    column names in order.
+    Every sample with a clean call has a row. Calls count the variant's a1; a
+    panel that counts a2 gets 2 - dosage. Absent, missing and conflicted calls
+    are null. Returns the frame and its panel column names in order.
     """
+    samples = clean.select(*SAMPLE_KEY).distinct()
     cols = panel_columns(panel)
     names = [name for _, name in cols]
     p = panel.select("snp", "counted_allele").distinct()
@@ -54,9 +55,9 @@ def recode_additive(clean: DataFrame, panel: DataFrame, variants: DataFrame | No
         F.when(flip, 2 - F.col("dosage")).otherwise(F.col("dosage")).cast("tinyint").alias("dosage"),
     )
     if not names:
-        return calls.select(*SAMPLE_KEY).distinct(), []
+        return samples, []
     wide = calls.groupBy(*SAMPLE_KEY).pivot("_col", names).agg(F.first("dosage"))
-    return wide.select(*SAMPLE_KEY, *[F.col(f"`{n}`").cast("tinyint").alias(n) for n in names]), names
+    return samples.join(wide, list(SAMPLE_KEY), "left").select(*SAMPLE_KEY, *[F.col(f"`{n}`").cast("tinyint").alias(n) for n in names]), names
 
 
 def build_ml_table(labelled: DataFrame, wide: DataFrame, panel_names: Sequence[str]) -> DataFrame:

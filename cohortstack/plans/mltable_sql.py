@@ -14,7 +14,8 @@ pcalls AS (SELECT c.cohort, c.fid, c.iid, c.snp || '_' || p.counted_allele AS co
            FROM clean c JOIN panel p ON p.snp = c.snp)
 """
 
-WIDE = "(PIVOT (SELECT * FROM pcalls) ON col USING first(dosage) GROUP BY cohort, fid, iid)"
+WIDE = """(SELECT s.*, w.* EXCLUDE (cohort, fid, iid) FROM (SELECT DISTINCT cohort, fid, iid FROM clean) s
+LEFT JOIN (PIVOT (SELECT * FROM pcalls) ON col USING first(dosage) GROUP BY cohort, fid, iid) w USING (cohort, fid, iid))"""
 
 RECODE_ADDITIVE_SQL = f"WITH {PANEL_CTE} SELECT * FROM {WIDE}"
 
@@ -24,7 +25,7 @@ FROM discovery l JOIN {WIDE} w ON w.cohort = l.cohort AND w.fid = l.fid AND w.ii
 
 MUNGE_SQL = f"""WITH {PANEL_CTE},
 mlrows AS (SELECT l.* FROM discovery l
-           WHERE EXISTS (SELECT 1 FROM pcalls p WHERE p.cohort = l.cohort AND p.fid = l.fid AND p.iid = l.iid)),
+           WHERE EXISTS (SELECT 1 FROM clean p WHERE p.cohort = l.cohort AND p.fid = l.fid AND p.iid = l.iid)),
 r AS (SELECT *, row_number() OVER (ORDER BY {hash_u("concat_ws(':', '42', 'holdout', cohort, id)")}, cohort, id) AS rk,
              count(*) OVER () AS nn FROM mlrows),
 rl AS (SELECT *, CASE WHEN rk <= ceil(nn * 0.3) THEN 'test' ELSE 'train' END AS role FROM r),

@@ -165,14 +165,21 @@ def single_source_experiment(spark: SparkSession, root: str, seeds=tuple(SEEDS),
 
 
 def group_experts(rows: DataFrame, feats: list[str], group: str, seed: int, max_tune: int,
-                  min_rows: int = 40, algorithms=tuple(EXPERTS), raw: DataFrame | None = None, panel=()):
+                  min_rows: int = 40, algorithms=tuple(EXPERTS), raw: DataFrame | None = None, panel=(),
+                  labelled: DataFrame | None = None, keep_meta: bool = True):
     """One expert per group value (cohort or shard), fitted concurrently.
 
     Each group's rows split 70/30 into expert and meta parts; the expert uses
-    the features holding a value in its group (from ``raw`` when given).
+    the features holding a value in its group (from ``raw`` when given). A group
+    needs ``min_rows`` rows in ``labelled`` (by default in ``rows``). Without
+    ``keep_meta`` the expert trains on all rows of its group.
     """
-    counts = {r[group]: r["n"] for r in rows.groupBy(group).agg(F.count(F.lit(1)).alias("n")).collect()}
-    groups = sorted(g for g, n in counts.items() if n >= min_rows)
+    def sizes(df):
+        return {r[group]: r["n"] for r in df.groupBy(group).agg(F.count(F.lit(1)).alias("n")).collect()}
+
+    own = sizes(rows)
+    counts = own if labelled is None else sizes(labelled)
+    groups = sorted(g for g in own if counts.get(g, 0) >= min_rows)
     present = None
     if raw is not None:
         present = {}
@@ -181,7 +188,7 @@ def group_experts(rows: DataFrame, feats: list[str], group: str, seed: int, max_
 
     def one(g):
         part = rows.where(F.col(group) == g)
-        ex, meta = _split(part, seed, stage=f"group:{g}")
+        ex, meta = _split(part, seed, stage=f"group:{g}") if keep_meta else (part, None)
         ex = ex.persist()
         panel_set = set(panel)
         gf = [c for c in feats if present is None or c not in panel_set or c in present.get(g, set())]
@@ -193,12 +200,12 @@ def group_experts(rows: DataFrame, feats: list[str], group: str, seed: int, max_
 
 
 def fit_cohort_experts(spark: SparkSession, root: str, seed: int = 42, max_tune: int = 0, path: str | None = None) -> DataFrame:
-    """One expert per discovery cohort with at least 40 labelled training rows, each saved with its columns."""
+    """One expert per discovery cohort with at least 40 labelled rows, each saved with its columns."""
     st = Study.load(spark, root)
     df, feats = munged_table(st)
     t = study_ml_table(st)
     train = df.where(F.col("role") == "train").drop("role").persist()
-    res = group_experts(train, feats, "cohort", seed, max_tune, raw=t.df, panel=t.panel)
+    res = group_experts(train, feats, "cohort", seed, max_tune, raw=t.df, panel=t.panel, labelled=df)
     folder = path or sinks.scratch_path(spark, "cohort-experts")
     for g, e, _ in res:
         e.model.save(f"{folder}/{g}")
@@ -213,7 +220,7 @@ def _multi_metaset(spark, root, seed, max_tune, private: bool):
     df, feats = munged_table(st)
     t = study_ml_table(st)
     train = df.where(F.col("role") == "train").drop("role").persist()
-    res = group_experts(train, feats, "cohort", seed, max_tune, raw=t.df, panel=t.panel)
+    res = group_experts(train, feats, "cohort", seed, max_tune, raw=t.df, panel=t.panel, labelled=df)
     experts = [e for _, e, _ in res]
     if not res:
         return spark.createDataFrame([], "cohort string, id string, pheno int")

@@ -190,7 +190,7 @@ def _stack_on_prepared(study: Study, method: str, seed: int, mode: str, max_tune
     else:
         from cohortstack.plans.stacking import group_experts
 
-        res = group_experts(tr, feats, "cohort", seed, max_tune, min_rows=40)
+        res = group_experts(tr, feats, "cohort", seed, max_tune, labelled=tr.unionByName(meta_rows), keep_meta=False)
         experts = [e for _, e, _ in res]
         passthrough = []
     metaset = STK.meta_set(meta_rows, experts, passthrough).persist()

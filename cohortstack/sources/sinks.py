@@ -34,6 +34,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def restore_interrupted(spark: SparkSession, path: str) -> None:
+    """Bring back a table whose replacement stopped after the old version was set aside."""
+    fs, target, jvm = _fs(spark, path)
+    if fs.exists(target):
+        return
+    kept = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.__old-*")) or []
+    versions = sorted(kept, key=lambda status: status.getModificationTime())
+    if versions:
+        fs.rename(versions[-1].getPath(), target)
+
+
 def write_table_atomic(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Write Parquet to a staging folder, then swap it into ``path`` by renames.
 
@@ -42,6 +53,7 @@ def write_table_atomic(df: DataFrame, path: str, partition_by: list[str] | None
     same run; a version left by another run is kept as ``<path>.__old-<tag>``.
     """
     spark = df.sparkSession
+    restore_interrupted(spark, path)
     tag = uuid.uuid4().hex[:12]
     staging = f"{path.rstrip('/')}.__staging-{tag}"
     writer = df.write.mode("errorifexists")

@@ -9,16 +9,15 @@ idempotent, a batch replayed after a failure yields the same table.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortstack.operators.phenotypes import current_phenotypes, merge_phenotypes
-from cohortstack.sources.sinks import path_exists, write_table_atomic
+from cohortstack.sources.sinks import path_exists, restore_interrupted, write_table_atomic
 
 
 def upsert_batch(spark: SparkSession, batch: DataFrame, history_path: str, current_path: str) -> None:
     """Merge one batch into the history table and rewrite the current table (both atomically)."""
+    restore_interrupted(spark, history_path)
     if path_exists(spark, history_path):
         old = spark.read.parquet(history_path)
         merged = merge_phenotypes(old, batch)
@@ -42,8 +41,3 @@ def run_upsert(spark: SparkSession, source: str, history_path: str, current_path
     q = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
     return spark.read.parquet(current_path)
-
-
-def scratch_names() -> tuple[str, str, str]:
-    tag = uuid.uuid4().hex[:8]
-    return f"history-{tag}", f"current-{tag}", f"checkpoint-{tag}"
