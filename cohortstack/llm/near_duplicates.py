@@ -19,7 +19,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortstack.llm.columns import by_slices, lists, mix, perhaps_small, stored, words
@@ -123,16 +123,21 @@ def _candidates(texts: DataFrame) -> DataFrame:
         if not large.limit(1).count():
             break
         # The original of many copies shares more, and larger, groups than they do.
-        central = large.groupBy("id").agg(F.sum("n").alias("weight"))
-        hubs = large.join(central, "id").groupBy("key").agg(F.max_by("id", F.struct("weight", -F.col("id"))).alias("hub"))
+        weight = F.sum("n").over(Window.partitionBy("id"))
+        hubs = large.withColumn("weight", weight).groupBy("key").agg(F.max_by("id", F.struct("weight", -F.col("id"))).alias("hub"))
         linked = large.join(hubs, "key").where("id <> hub")
         pairs.append(linked.select("key", F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")))
+        if level == 0:
+            large = large.join(texts, "id")
         step = F.explode(F.sequence(F.lit(1), F.lit(_NEXT_BANDS))).alias("step")
-        further = large.join(texts, "id").select("id", "band", "key", "bands", step)
         next_band = (F.col("band") + F.col("step") * (level + 1)) % BANDS
-        members = further.select(
-            "id", next_band.alias("band"), F.xxhash64("key", F.col("step"), F.get("bands", next_band)).alias("key")
-        ).distinct()
+        members = (
+            large.select("id", "band", "key", "bands", step)
+            .select(
+                "id", next_band.alias("band"), F.xxhash64("key", "step", F.get("bands", next_band)).alias("key"), "bands"
+            )
+            .dropDuplicates(["id", "key"])
+        )
     return reduce(DataFrame.union, [p.select("a", "b") for p in pairs]).distinct()
 
 
