@@ -7,10 +7,11 @@ first point of each register is the document's signature: two signatures agree
 in a register with the chance of the weighted Jaccard similarity. Points are
 drawn in order of time and only while they can still come first.
 
-Bands of registers bring likely pairs together. Small groups are compared in
-full. Large ones are compared with their most central member and then divided by
-further bands, so no group is ever expanded into all its pairs. Every candidate
-pair is verified on the full multisets.
+Bands of registers bring likely pairs together. Each group is first compared with
+its most central member. Where that does not link all members, small groups are
+compared in full and large ones are divided by further bands, so no large group
+is expanded into all its pairs. Every candidate pair is verified on the full
+multisets.
 """
 
 from __future__ import annotations
@@ -30,10 +31,10 @@ BANDS, ROWS = 26, 5
 REGISTERS = BANDS * ROWS
 
 #: Groups up to this size are compared in full.
-SMALL_GROUP = 8
+SMALL_GROUP = 24
 
-#: A large group is divided by this many further bands, so many times.
-_NEXT_BANDS, _LEVELS = 2, 3
+#: A larger group is divided by this many further bands, again and again.
+NEXT_BANDS = 3
 
 
 def shingles(column: pa.Array, size: int = 5) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -110,35 +111,76 @@ def _similarity(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(out, pa.float64())
 
 
-def _candidates(texts: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) of ``texts`` (id, bands) that share a band."""
-    members = texts.select("id", F.posexplode("bands").alias("band", "key"))
-    pairs = []
-    for level in range(_LEVELS):
-        sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-        grouped = stored(members.join(sizes, "key"), "groups")
-        small = grouped.where(F.col("n") <= SMALL_GROUP).select("key", "id")
-        pairs.append(small.withColumnRenamed("id", "a").join(small.withColumnRenamed("id", "b"), "key").where("a < b"))
-        large = grouped.where(F.col("n") > SMALL_GROUP)
-        if not large.limit(1).count():
-            break
-        # The original of many copies shares more, and larger, groups than they do.
-        weight = F.sum("n").over(Window.partitionBy("id"))
-        hubs = large.withColumn("weight", weight).groupBy("key").agg(F.max_by("id", F.struct("weight", -F.col("id"))).alias("hub"))
-        linked = large.join(hubs, "key").where("id <> hub")
-        pairs.append(linked.select("key", F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")))
-        if level == 0:
-            large = large.join(texts, "id")
-        step = F.explode(F.sequence(F.lit(1), F.lit(_NEXT_BANDS))).alias("step")
-        next_band = (F.col("band") + F.col("step") * (level + 1)) % BANDS
-        members = (
-            large.select("id", "band", "key", "bands", step)
-            .select(
-                "id", next_band.alias("band"), F.xxhash64("key", "step", F.get("bands", next_band)).alias("key"), "bands"
+def _central_pairs(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each member of a group (id, key) with the group's most central member."""
+    sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    grouped = stored(members.select("id", "key").join(sizes, "key"), "groups")
+    # The original of many copies shares more, and larger, groups than they do.
+    weight = F.sum("n").over(Window.partitionBy("id"))
+    hubs = grouped.withColumn("weight", weight).groupBy("key").agg(F.max_by("id", F.struct("weight", -F.col("id"))).alias("hub"))
+    linked = grouped.join(hubs, "key").where("id <> hub")
+    return linked.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
+
+
+def _links(pairs: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
+    """The ``pairs`` whose multisets in ``bags`` (id, bag) are similar enough."""
+    sides = [bags.select(F.col("id").alias(side), F.col("bag").alias(f"bag_{side}")) for side in "ab"]
+    alike = F.arrow_udf(_similarity, "double")
+    measured = pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", alike("bag_a", "bag_b").alias("alike"))
+    return measured.where(F.col("alike") >= similarity).select("a", "b")
+
+
+def _linked_texts(texts: DataFrame, documents: DataFrame, similarity: float) -> DataFrame:
+    """(id, component) of every text of ``texts`` (id, bands) that is linked to another one.
+
+    Groups whose members are in one component already need no further pairs, so
+    only the open ones are compared in full or divided. The last division
+    compares whatever is still open in full.
+    """
+    pairs = stored(_central_pairs(texts.select("id", F.explode("bands").alias("key"))).distinct(), "pairs")
+    ends = pairs.select(F.col("a").alias("id")).union(pairs.select(F.col("b").alias("id"))).distinct()
+    contents = F.arrow_udf(lambda column: by_slices(_contents, column), "array<bigint>")
+    # Every member of any group is an end of one of these pairs, so later rounds find their contents here.
+    bags = stored(
+        documents.withColumnRenamed("doc_id", "id").join(perhaps_small(stored(ends, "ends")), "id", "left_semi").select("id", contents("text").alias("bag")),
+        "contents",
+    )
+    tested, components = pairs, connected_components(_links(pairs, bags, similarity))
+    members = None
+    for level in range(BANDS):
+        label = F.coalesce("component", "id").alias("label")
+        if members is None:
+            labelled = texts.join(components, "id", "left").select("id", label, F.posexplode("bands").alias("band", "key"))
+        else:
+            labelled = members.join(components, "id", "left").select("id", label, "band", "key", "bands")
+        sizes = labelled.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("label").alias("low"), F.max("label").alias("high"))
+        unsettled = stored(labelled.join(sizes.where("n > 2 and low <> high").select("key", "n"), "key"), "unsettled")
+        in_full = F.col("n") <= (SMALL_GROUP if level < BANDS - 1 else 2**62)
+        small = unsettled.where(in_full).select("key", "id", "label")
+        sides = [small.select("key", F.col("id").alias(side), F.col("label").alias(f"label_{side}")) for side in "ab"]
+        pairs = sides[0].join(sides[1], "key").where("a < b and label_a <> label_b").select("a", "b")
+        large = unsettled.where(~in_full)
+        divided = large.limit(1).count() > 0
+        if divided:
+            if members is None:
+                large = large.join(texts, "id")
+            step = F.explode(F.sequence(F.lit(1), F.lit(NEXT_BANDS))).alias("step")
+            next_band = (F.col("band") + F.col("step") + NEXT_BANDS * level) % BANDS
+            members = stored(
+                large.select("id", "band", "key", "bands", step).select(
+                    "id", next_band.alias("band"), F.xxhash64("key", "step", F.get("bands", next_band)).alias("key"), "bands"
+                ),
+                "members",
             )
-            .dropDuplicates(["id", "key"])
-        )
-    return reduce(DataFrame.union, [p.select("a", "b") for p in pairs]).distinct()
+            pairs = pairs.union(_central_pairs(members))
+        pairs = stored(pairs.distinct().join(tested, ["a", "b"], "left_anti"), "pairs")
+        if pairs.limit(1).count():
+            found = _links(pairs, bags, similarity)
+            components = connected_components(found.union(components.select("id", "component")))
+            tested = tested.union(pairs)
+        if not divided:
+            break
+    return components
 
 
 def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -158,15 +200,6 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8) -> Dat
     )
     copies = ["k1", "k2", "k3"]
     texts = stored(signed.groupBy(*copies).agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands")), "texts")
-    pairs = stored(_candidates(texts.select("id", "bands")), "pairs")
-
-    ends = pairs.select(F.col("a").alias("doc_id")).union(pairs.select(F.col("b").alias("doc_id"))).distinct()
-    contents = F.arrow_udf(lambda column: by_slices(_contents, column), "array<bigint>")
-    bags = stored(docs.join(perhaps_small(ends), "doc_id", "left_semi").select("doc_id", contents("text").alias("bag")), "contents")
-    sides = [bags.select(F.col("doc_id").alias(side), F.col("bag").alias(f"bag_{side}")) for side in "ab"]
-    measured = pairs.join(sides[0], "a").join(sides[1], "b")
-    alike = F.arrow_udf(_similarity, "double")
-    links = measured.select("a", "b", alike("bag_a", "bag_b").alias("alike")).where(F.col("alike") >= similarity)
-    classes = connected_components(links)
+    classes = _linked_texts(texts.select("id", "bands"), docs, similarity)
     named = texts.join(classes, "id", "left").select(*copies, F.coalesce("component", "id").alias("class_id"))
     return signed.select("doc_id", *copies).join(named, copies).select("doc_id", "class_id")
