@@ -8,10 +8,10 @@ in a register with the chance of the weighted Jaccard similarity. Points are
 drawn in order of time and only while they can still come first.
 
 Bands of registers bring likely pairs together. Each group is first compared with
-its most central member. Where that does not link all members, small groups are
-compared in full and large ones are divided by further bands, so no large group
-is expanded into all its pairs. Every candidate pair is verified on the full
-multisets.
+its most central member. Where that leaves a few members outside the group's main
+class, these are compared with all others; where it leaves many, the group is
+divided by further bands. So no group is expanded into all its pairs. Every
+candidate pair is verified on the full multisets.
 """
 
 from __future__ import annotations
@@ -30,11 +30,12 @@ from cohortstack.llm.components import connected_components
 BANDS, ROWS = 26, 5
 REGISTERS = BANDS * ROWS
 
-#: Groups up to this size are compared in full.
-SMALL_GROUP = 24
+#: A group with up to so many members outside its main class compares each of them with the whole group.
+FEW = 24
 
-#: A larger group is divided by this many further bands, again and again.
+#: Any other group is divided by this many further bands, until a group shares LEVELS + 1 of them.
 NEXT_BANDS = 3
+LEVELS = (BANDS - 1) // NEXT_BANDS
 
 
 def shingles(column: pa.Array, size: int = 5) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -133,9 +134,9 @@ def _links(pairs: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
 def _linked_texts(texts: DataFrame, documents: DataFrame, similarity: float) -> DataFrame:
     """(id, component) of every text of ``texts`` (id, bands) that is linked to another one.
 
-    Groups whose members are in one component already need no further pairs, so
-    only the open ones are compared in full or divided. The last division
-    compares whatever is still open in full.
+    Members of one component need no further pairs, so only groups that hold
+    several components are compared or divided. What is still open after the
+    last division is compared in full.
     """
     pairs = stored(_central_pairs(texts.select("id", F.explode("bands").alias("key"))).distinct(), "pairs")
     ends = pairs.select(F.col("a").alias("id")).union(pairs.select(F.col("b").alias("id"))).distinct()
@@ -147,25 +148,30 @@ def _linked_texts(texts: DataFrame, documents: DataFrame, similarity: float) ->
     )
     tested, components = pairs, connected_components(_links(pairs, bags, similarity))
     members = None
-    for level in range(BANDS):
+    for level in range(LEVELS + 1):
         label = F.coalesce("component", "id").alias("label")
         if members is None:
             labelled = texts.join(components, "id", "left").select("id", label, F.posexplode("bands").alias("band", "key"))
         else:
             labelled = members.join(components, "id", "left").select("id", label, "band", "key", "bands")
-        sizes = labelled.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("label").alias("low"), F.max("label").alias("high"))
-        unsettled = stored(labelled.join(sizes.where("n > 2 and low <> high").select("key", "n"), "key"), "unsettled")
-        in_full = F.col("n") <= (SMALL_GROUP if level < BANDS - 1 else 2**62)
-        small = unsettled.where(in_full).select("key", "id", "label")
-        sides = [small.select("key", F.col("id").alias(side), F.col("label").alias(f"label_{side}")) for side in "ab"]
-        pairs = sides[0].join(sides[1], "key").where("a < b and label_a <> label_b").select("a", "b")
+        sizes = labelled.groupBy("key", "label").agg(F.count(F.lit(1)).alias("n")).groupBy("key").agg(
+            F.sum("n").alias("n"), F.max(F.struct("n", "label")).alias("main")
+        )
+        others = sizes.select("key", F.col("main.label").alias("main"), (F.col("n") - F.col("main.n")).alias("others"), "n")
+        unsettled = stored(labelled.join(others.where("n > 2 and others > 0").drop("n"), "key"), "unsettled")
+        in_full = F.col("others") <= (FEW if level < LEVELS else 2**62)
+        few = unsettled.where(in_full)
+        apart = few.where("label <> main").select("key", F.col("id").alias("a"), F.col("label").alias("label_a"))
+        sides = apart.join(few.select("key", F.col("id").alias("b"), "label", "main"), "key")
+        sides = sides.where("label_a <> label and (label = main or a < b)")
+        pairs = sides.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         large = unsettled.where(~in_full)
         divided = large.limit(1).count() > 0
         if divided:
             if members is None:
                 large = large.join(texts, "id")
             step = F.explode(F.sequence(F.lit(1), F.lit(NEXT_BANDS))).alias("step")
-            next_band = (F.col("band") + F.col("step") + NEXT_BANDS * level) % BANDS
+            next_band = (F.col("band") + F.col("step")) % BANDS
             members = stored(
                 large.select("id", "band", "key", "bands", step).select(
                     "id", next_band.alias("band"), F.xxhash64("key", "step", F.get("bands", next_band)).alias("key"), "bands"

@@ -6,7 +6,9 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 
+from cohortstack.llm import near_duplicates
 from cohortstack.llm.near_duplicates import near_duplicate_classes, signatures
 from tests.llm.test_contamination import plain_words
 
@@ -33,7 +35,9 @@ def test_signatures_estimate_the_weighted_similarity():
     assert abs(np.mean(same) - truth) < 0.03
 
 
-def test_classes_match_all_pairs(spark):
+@pytest.mark.parametrize("few", [24, 4])
+def test_classes_match_all_pairs(spark, monkeypatch, few):
+    monkeypatch.setattr(near_duplicates, "FEW", few)
     rng = random.Random(9)
     word = lambda: "".join(rng.choice("abcdefg") for _ in range(4))
     texts = [" ".join(word() for _ in range(rng.randint(30, 200))) for _ in range(25)]
