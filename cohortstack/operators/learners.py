@@ -51,10 +51,9 @@ def _with_x(df: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def training_order(df: DataFrame, key: Sequence[str] = ("cohort", "id")) -> DataFrame:
-    """Fixed partitioning and row order, so seeded MLlib fits repeat exactly."""
+    """Fixed partitioning and row order, so seeded MLlib fits repeat exactly; Spark joins small partitions."""
     keys = [k for k in key if k in df.columns]
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, *keys).sortWithinPartitions(*keys) if keys else df
+    return df.repartition(*keys).sortWithinPartitions(*keys) if keys else df
 
 
 class Fitted:
@@ -126,71 +125,90 @@ class SparkLearner:
     """A learner backed by a stock MLlib probabilistic classifier."""
 
     name: str
-    make: object  # callable(n_rows, d, seed, **params) -> estimator
+    make: object  # callable(d, seed, **params) -> estimator
     params: dict = field(default_factory=dict)
 
     def fit(self, train: DataFrame, features: Sequence[str], seed: int = 42) -> Fitted:
         data = training_order(_with_x(train, features).withColumn("_label", F.col(LABEL).cast("double")))
-        n = data.count()
-        est = self.make(n, len(features), seed, **self.params)
+        est = self.make(len(features), seed, **self.params)
         model = _spark_pipeline(est).fit(data)
         return SparkFitted(self.name, list(features), model)
 
 
-def _forest(n, d, seed, trees=100, depth=30, subset="sqrt"):
+def _forest(d, seed, trees=100, depth=30, subset="sqrt"):
     return RandomForestClassifier(numTrees=trees, featureSubsetStrategy=subset, impurity="gini", maxDepth=depth,
                                   bootstrap=True, subsamplingRate=1.0, seed=seed)
 
 
-def _bagging(n, d, seed, trees=10, depth=30):
+def _bagging(d, seed, trees=10, depth=30):
     return RandomForestClassifier(numTrees=trees, featureSubsetStrategy="all", impurity="gini", maxDepth=depth,
                                   bootstrap=True, subsamplingRate=1.0, seed=seed)
 
 
-def _gbt(n, d, seed, rounds=100, depth=3, rate=0.1):
+def _gbt(d, seed, rounds=100, depth=3, rate=0.1):
     return GBTClassifier(maxIter=rounds, maxDepth=depth, stepSize=rate, lossType="logistic", seed=seed)
 
 
-def _tree(n, d, seed, depth=30, min_leaf=1):
+def _tree(d, seed, depth=30, min_leaf=1):
     return DecisionTreeClassifier(impurity="gini", maxDepth=depth, minInstancesPerNode=min_leaf, seed=seed)
 
 
-def _mlp(n, d, seed, hidden=100, iters=200):
+def _mlp(d, seed, hidden=100, iters=200):
     return MultilayerPerceptronClassifier(layers=[d, hidden, 2], maxIter=iters, seed=seed)
 
 
 # ---------------------------------------------------------------- custom, moment-based
 
 
-def class_moments(train: DataFrame, features: Sequence[str]) -> dict:
-    """Per class: count, feature sums and the sum of outer products (one distributed pass)."""
+def _fold_data(train: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Feature array, label and fold number of each row; fold 0 where the rows have none."""
+    fold = F.col("_fold") if "_fold" in train.columns else F.lit(0)
+    return _with_x(train, features).select("_x", F.col(LABEL).cast("int").alias("_y"), fold.alias("_fold"))
+
+
+def fold_moments(train: DataFrame, features: Sequence[str]) -> dict:
+    """Per fold and class: count, feature sums and the sum of outer products in one vector (one distributed pass)."""
     d = len(features)
-    size = 1 + d + d * d
 
     def partial(pdf):
-        out = {}
         x = feature_matrix(pdf, "_x")
-        y = pdf["_y"].to_numpy()
-        for cls in (0, 1):
-            xs = x[y == cls] if len(x) else np.zeros((0, d))
-            if len(xs) == 0:
-                continue
-            out[str(cls)] = np.concatenate([[len(xs)], xs.sum(0), (xs.T @ xs).ravel()])
+        out = {}
+        for (fold, cls), rows in pdf.groupby(["_fold", "_y"]).indices.items():
+            xs = x[rows]
+            out[f"{fold},{cls}"] = np.concatenate([[len(xs)], xs.sum(0), (xs.T @ xs).ravel()])
         return out
 
-    data = _with_x(train, features).withColumn("_y", F.col(LABEL).cast("int"))
-    sums = grouped_sums(data, size, partial, ["_x", "_y"])
+    sums = grouped_sums(_fold_data(train, features), 1 + d + d * d, partial, ["_x", "_y", "_fold"])
+    return {tuple(int(part) for part in key.split(",")): v for key, v in sums.items()}
+
+
+def class_moments(sums: dict, d: int, left_out: int | None = None) -> dict:
+    """Per class: count, mean and scatter matrix over the folds of ``fold_moments`` but the one left out."""
     res = {}
-    for cls, v in sums.items():
-        n = v[0]
-        s1 = v[1:1 + d]
-        s2 = v[1 + d:].reshape(d, d)
-        mean = s1 / n
-        scatter = s2 - n * np.outer(mean, mean)
-        res[int(cls)] = (n, mean, scatter)
+    for cls in (0, 1):
+        kept = [v for (fold, c), v in sums.items() if c == cls and fold != left_out]
+        if not kept:
+            continue
+        v = np.sum(kept, axis=0)
+        mean = v[1:1 + d] / v[0]
+        res[cls] = (v[0], mean, v[1 + d:].reshape(d, d) - v[0] * np.outer(mean, mean))
     return res
 
 
+class GaussianLearner:
+    """A learner that needs only class moments, so one pass serves every fold and setting."""
+
+    def fit(self, train: DataFrame, features: Sequence[str], seed: int = 42) -> Fitted:
+        return self.from_moments(class_moments(fold_moments(train, features), len(features)), list(features))
+
+    @classmethod
+    def fit_folds(cls, data: DataFrame, features: Sequence[str], settings: Sequence[dict], folds: int) -> dict:
+        """{(setting index, fold): model fitted on the other folds}."""
+        sums = fold_moments(data, features)
+        moments = {f: class_moments(sums, len(features), f) for f in range(1, folds + 1)}
+        return {(i, f): cls(**s).from_moments(m, list(features)) for i, s in enumerate(settings) for f, m in moments.items()}
+
+
 @dataclass
 class GaussianFitted(Fitted):
     """Gaussian class-conditional model (shared or per-class covariance)."""
@@ -202,28 +220,23 @@ class GaussianFitted(Fitted):
     precisions: list[list[list[float]]]
     logdets: list[float]
 
-    def probability(self, df: DataFrame) -> DataFrame:
-        pri = np.asarray(self.priors)
-        mu = np.asarray(self.means)
-        prec = np.asarray(self.precisions)
-        logdet = np.asarray(self.logdets)
+    def scores(self, x: np.ndarray) -> np.ndarray:
+        """Case probability of each row of a feature matrix."""
+        logp = []
+        for prior, mean, precision, logdet in zip(self.priors, self.means, self.precisions, self.logdets):
+            if prior <= 0:
+                logp.append(np.full(len(x), -np.inf))
+                continue
+            diff = x - np.asarray(mean)
+            logp.append(math.log(prior) - 0.5 * logdet - 0.5 * ((diff @ np.asarray(precision)) * diff).sum(1))
+        a, b = logp
+        m = np.maximum(a, b)
+        return np.exp(b - m) / (np.exp(a - m) + np.exp(b - m))
 
+    def probability(self, df: DataFrame) -> DataFrame:
         @pandas_udf(DoubleType())
         def score(xs: pd.Series) -> pd.Series:
-            if len(xs) == 0:
-                return pd.Series([], dtype=float)
-            x = np.vstack([np.asarray(v, dtype=float) for v in xs.to_numpy()])
-            logp = []
-            for c in range(2):
-                if pri[c] <= 0:
-                    logp.append(np.full(len(x), -np.inf))
-                    continue
-                diff = x - mu[c]
-                q = np.einsum("ij,jk,ik->i", diff, prec[c], diff)
-                logp.append(math.log(pri[c]) - 0.5 * logdet[c] - 0.5 * q)
-            a, b = logp
-            m = np.maximum(a, b)
-            return pd.Series(np.exp(b - m) / (np.exp(a - m) + np.exp(b - m)))
+            return pd.Series(self.scores(np.vstack(xs.to_numpy())) if len(xs) else [], dtype=float)
 
         return _with_x(df, self.features).withColumn("probability", score(F.col("_x"))).drop("_x")
 
@@ -232,23 +245,30 @@ class GaussianFitted(Fitted):
                                           precisions=self.precisions, logdets=self.logdets))
 
 
-class LDALearner:
-    """Linear discriminant analysis: pooled covariance (divisor n - 2), pseudo-inverse if singular."""
+class LDALearner(GaussianLearner):
+    """Linear discriminant analysis: pooled covariance (divisor n - 2), pseudo-inverse if singular.
+
+    ``shrink`` moves the covariance towards a multiple of the identity.
+    """
 
     name = "lda"
 
-    def fit(self, train: DataFrame, features: Sequence[str], seed: int = 42) -> Fitted:
-        mom = class_moments(train, features)
+    def __init__(self, shrink: float = 0.0):
+        self.shrink = shrink
+
+    def from_moments(self, mom: dict, features: list[str]) -> Fitted:
         d = len(features)
         n = sum(m[0] for m in mom.values())
         pooled = sum(m[2] for m in mom.values()) / max(n - 2, 1)
+        if self.shrink:
+            pooled = (1 - self.shrink) * pooled + self.shrink * np.trace(pooled) / d * np.eye(d)
         prec = np.linalg.pinv(pooled) if d else np.zeros((0, 0))
         priors = [mom[c][0] / n if c in mom else 0.0 for c in (0, 1)]
         means = [mom[c][1].tolist() if c in mom else [0.0] * d for c in (0, 1)]
-        return GaussianFitted(self.name, list(features), priors, means, [prec.tolist()] * 2, [0.0, 0.0])
+        return GaussianFitted(self.name, features, priors, means, [prec.tolist()] * 2, [0.0, 0.0])
 
 
-class QDALearner:
+class QDALearner(GaussianLearner):
     """Quadratic discriminant analysis with a small ridge so constant or collinear features fit."""
 
     name = "qda"
@@ -256,8 +276,7 @@ class QDALearner:
     def __init__(self, reg: float = 1e-3):
         self.reg = reg
 
-    def fit(self, train: DataFrame, features: Sequence[str], seed: int = 42) -> Fitted:
-        mom = class_moments(train, features)
+    def from_moments(self, mom: dict, features: list[str]) -> Fitted:
         d = len(features)
         n = sum(m[0] for m in mom.values())
         priors, means, precs, logdets = [], [], [], []
@@ -271,7 +290,7 @@ class QDALearner:
             sign, logdet = np.linalg.slogdet(cov)
             priors.append(nc / n), means.append(mu.tolist())
             precs.append(np.linalg.pinv(cov).tolist()), logdets.append(float(logdet))
-        return GaussianFitted(self.name, list(features), priors, means, precs, logdets)
+        return GaussianFitted(self.name, features, priors, means, precs, logdets)
 
 
 @dataclass
@@ -284,6 +303,11 @@ class LinearFitted(Fitted):
     intercept: float
     link: str  # "clip" for modified Huber, "sigmoid" otherwise
 
+    def scores(self, x: np.ndarray) -> np.ndarray:
+        """Case probability of each row of a feature matrix."""
+        f = x @ np.asarray(self.weights) + self.intercept
+        return (np.clip(f, -1.0, 1.0) + 1.0) / 2.0 if self.link == "clip" else 1.0 / (1.0 + np.exp(-f))
+
     def decision(self, df: DataFrame) -> Column:
         f = F.lit(float(self.intercept))
         for c, w in zip(self.features, self.weights):
@@ -321,95 +345,122 @@ def _margin_derivatives(kind: str, z: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return -s, s * (1 - s)
 
 
-def newton_linear(data: DataFrame, d: int, kind: str, pen: np.ndarray, max_iter: int) -> np.ndarray:
+def newton_linear(data: DataFrame, d: int, kind: str, problems: Sequence[tuple], max_iter: int) -> list[np.ndarray]:
     """Minimise mean margin loss + 0.5 sum(pen w^2) over (intercept, weights) by Newton steps.
 
-    Each iteration makes two distributed passes: gradient and Hessian at the
-    current weights, then the objective at every candidate step length along
-    the Newton direction at once, so the line search costs no extra jobs.
+    Each of the ``problems`` (left-out fold or None, ridge penalty as a function
+    of the number of rows) has its own optimum; all of them advance in the same
+    distributed passes over ``data`` (_x, _y, _fold). A pass returns the
+    objective at every candidate step length and the derivatives at the full
+    step, so only a shortened step needs a second pass.
     """
-    n = data.count()
-    w = np.zeros(d + 1)
-
-    def derivs(pdf, w=None):
-        x = feature_matrix(pdf, "_x")
-        if len(x) == 0:
-            return {}
-        xt = np.hstack([np.ones((len(x), 1)), x])
-        y = np.where(pdf["_y"].to_numpy() == 1, 1.0, -1.0)
-        d1, d2 = _margin_derivatives(kind, y * (xt @ w))
-        return {"all": np.concatenate([(d1 * y) @ xt, ((xt * d2[:, None]).T @ xt).ravel()])}
-
-    def losses(pdf, w=None, step=None):
-        x = feature_matrix(pdf, "_x")
-        if len(x) == 0:
-            return {}
-        xt = np.hstack([np.ones((len(x), 1)), x])
-        y = np.where(pdf["_y"].to_numpy() == 1, 1.0, -1.0)
-        f0, df = xt @ w, xt @ step
-        return {"all": np.array([_margin_loss(kind, y * (f0 + t * df)).sum() for t in STEPS])}
-
+    sizes = {r["_fold"]: r["count"] for r in data.groupBy("_fold").count().collect()}
+    left_out = [fold for fold, _ in problems]
+    n = [max(1, sum(size for fold, size in sizes.items() if fold != out)) for out in left_out]
+    pen = [np.append(0.0, np.full(d, ridge(rows))) for (_, ridge), rows in zip(problems, n)]
+    weights = [np.zeros(d + 1) for _ in problems]
+    k = len(STEPS)
+
+    def measure(moves: dict) -> dict:
+        def partial(pdf):
+            x = feature_matrix(pdf, "_x")
+            if len(x) == 0:
+                return {}
+            x = np.hstack([np.ones((len(x), 1)), x])
+            y = np.where(pdf["_y"].to_numpy() == 1, 1.0, -1.0)
+            fold = pdf["_fold"].to_numpy()
+            out = {}
+            for j, (w, step) in moves.items():
+                kept = np.full(len(x), True) if left_out[j] is None else fold != left_out[j]
+                xs, ys = x[kept], y[kept]
+                start, change = ys * (xs @ w), ys * (xs @ step)
+                d1, d2 = _margin_derivatives(kind, start + change)
+                losses = [_margin_loss(kind, start + t * change).sum() for t in STEPS]
+                out[str(j)] = np.concatenate([losses, (d1 * ys) @ xs, ((xs * d2[:, None]).T @ xs).ravel()])
+            return out
+
+        sums = grouped_sums(data, k + (d + 1) * (d + 2), partial, ["_x", "_y", "_fold"])
+        return {int(j): v for j, v in sums.items()}
+
+    still = np.zeros(d + 1)
+    seen = measure({j: (w, still) for j, w in enumerate(weights)})
     for _ in range(max_iter):
-        cur = w.copy()
-        v = grouped_sums(data, (d + 1) * (d + 2), lambda pdf: derivs(pdf, cur), ["_x", "_y"])["all"]
-        grad = v[: d + 1] / n + pen * w
-        if np.linalg.norm(grad) < 1e-9:
-            break
-        hess = v[d + 1:].reshape(d + 1, d + 1) / n + np.diag(pen) + 1e-10 * np.eye(d + 1)
-        step = -np.linalg.lstsq(hess, grad, rcond=None)[0]
-        ls = grouped_sums(data, len(STEPS), lambda pdf: losses(pdf, cur, step), ["_x", "_y"])["all"]
-        objs = [ls[k] / n + 0.5 * float(np.sum(pen * (w + t * step) ** 2)) for k, t in enumerate(STEPS)]
-        best = int(np.argmin(objs))
-        if STEPS[best] == 0.0:
-            break
-        w = w + STEPS[best] * step
-        if abs(objs[-1] - objs[best]) <= 1e-9 * max(1.0, abs(objs[-1])):
-            break
-    else:
+        moves = {}
+        for j, v in seen.items():
+            grad = v[k:k + d + 1] / n[j] + pen[j] * weights[j]
+            if np.linalg.norm(grad) >= 1e-9:
+                hess = v[k + d + 1:].reshape(d + 1, d + 1) / n[j] + np.diag(pen[j]) + 1e-10 * np.eye(d + 1)
+                moves[j] = (weights[j], -np.linalg.lstsq(hess, grad, rcond=None)[0])
+        if not moves:
+            return weights
+        tried, seen, shortened = measure(moves), {}, {}
+        for j, (w, step) in moves.items():
+            objs = [tried[j][i] / n[j] + 0.5 * float(np.sum(pen[j] * (w + t * step) ** 2)) for i, t in enumerate(STEPS)]
+            best = int(np.argmin(objs))
+            weights[j] = w + STEPS[best] * step
+            if objs[-1] - objs[best] <= 1e-9 * max(1.0, abs(objs[-1])):
+                continue
+            if STEPS[best] == 1.0:
+                seen[j] = tried[j]
+            else:
+                shortened[j] = (weights[j], still)
+        if shortened:
+            seen |= measure(shortened)
+    if seen:
         raise RuntimeError(f"{kind} did not converge in {max_iter} Newton steps")
-    return w
+    return weights
+
+
+class LinearLearner:
+    """A linear model found by Newton steps; all folds and settings are fitted in the same passes."""
+
+    def fit(self, train: DataFrame, features: Sequence[str], seed: int = 42) -> Fitted:
+        return self._fit_all(train.drop("_fold"), features, [(self, None)])[0]
+
+    @classmethod
+    def fit_folds(cls, data: DataFrame, features: Sequence[str], settings: Sequence[dict], folds: int) -> dict:
+        """{(setting index, fold): model fitted on the other folds}."""
+        keys = [(i, f) for i in range(len(settings)) for f in range(1, folds + 1)]
+        return dict(zip(keys, cls._fit_all(data, features, [(cls(**settings[i]), f) for i, f in keys])))
+
+    @classmethod
+    def _fit_all(cls, train: DataFrame, features: Sequence[str], jobs: Sequence[tuple]) -> list[Fitted]:
+        data = _fold_data(train, features).persist()
+        problems = [(fold, one.ridge) for one, fold in jobs]
+        found = newton_linear(data, len(features), cls.name, problems, max(one.max_iter for one, _ in jobs))
+        data.unpersist()
+        return [LinearFitted(cls.name, list(features), w[1:].tolist(), float(w[0]), cls.link) for w in found]
 
 
-class ModifiedHuberLearner:
+class ModifiedHuberLearner(LinearLearner):
     """Linear model with modified Huber loss and ridge alpha (sklearn-style per-row penalty)."""
 
     name = "modified_huber"
+    link = "clip"
 
     def __init__(self, alpha: float = 1e-4, max_iter: int = 300):
         self.alpha = alpha
         self.max_iter = max_iter
 
-    def fit(self, train: DataFrame, features: Sequence[str], seed: int = 42) -> Fitted:
-        d = len(features)
-        data = _with_x(train, features).withColumn("_y", F.col(LABEL).cast("int")).persist()
-        pen = np.full(d + 1, self.alpha)
-        pen[0] = 0.0
-        w = newton_linear(data, d, "modified_huber", pen, self.max_iter)
-        data.unpersist()
-        return LinearFitted(self.name, list(features), w[1:].tolist(), float(w[0]), "clip")
+    def ridge(self, rows: int) -> float:
+        return self.alpha
 
 
-class LogisticLearner:
+class LogisticLearner(LinearLearner):
     """Ridge logistic regression with C = 1: 0.5 ||w||^2 + summed log loss, intercept free.
 
     Newton's method reaches the unique optimum in a few distributed passes.
     """
 
     name = "logistic"
+    link = "sigmoid"
 
     def __init__(self, c: float = 1.0, max_iter: int = 25):
         self.c = c
         self.max_iter = max_iter
 
-    def fit(self, train: DataFrame, features: Sequence[str], seed: int = 42) -> Fitted:
-        d = len(features)
-        data = _with_x(train, features).withColumn("_y", F.col(LABEL).cast("int")).persist()
-        n = data.count()
-        pen = np.full(d + 1, 1.0 / (self.c * max(n, 1)))
-        pen[0] = 0.0
-        w = newton_linear(data, d, "logistic", pen, self.max_iter)
-        data.unpersist()
-        return LinearFitted(self.name, list(features), w[1:].tolist(), float(w[0]), "sigmoid")
+    def ridge(self, rows: int) -> float:
+        return 1.0 / (self.c * rows)
 
 
 # ---------------------------------------------------------------- registry

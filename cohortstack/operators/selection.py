@@ -13,12 +13,16 @@ import time
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortstack.operators import metrics as M
-from cohortstack.operators.learners import Fitted, learner
+from cohortstack.operators.learners import Fitted, feature_array, learner
+from cohortstack.operators.moments import feature_matrix
 from cohortstack.operators.mltable import fit_scaling
 from cohortstack.operators.splits import holdout_split, kfold_assign, shuffled_numbers
 
@@ -47,7 +51,13 @@ SEARCH_SPACES = {
     "decision_tree": [{"depth": d} for d in (3, 5, 8, 12)],
     "bagging": [{"trees": 20}, {"trees": 50}],
     "mlp": [{"hidden": 50}, {"hidden": 100, "iters": 100}],
-    "lda": [],
+    "lda": [{"shrink": s} for s in (0.05, 0.2, 0.5)],
+    "knn": [{"k": k} for k in (3, 9, 15)],
+    "adaboost": [{"rounds": 25}, {"rounds": 50, "rate": 0.5}],
+    "rbf_svm": [{"c": 0.1}, {"c": 10.0}],
+    "newton_boosting": [{"rounds": 50, "depth": 3, "rate": 0.1}, {"rounds": 100, "depth": 3}],
+    "lasso_logistic": [{"path": 12}],
+    "complement_nb": [{"smoothing": s} for s in (0.1, 10.0)],
 }
 
 
@@ -90,14 +100,18 @@ def fit_many(train: DataFrame, features: Sequence[str], names: Sequence[str], se
 
 
 def compete(train: DataFrame, test: DataFrame, features: Sequence[str], names: Sequence[str], seed: int = 42,
-            threads: int = 8) -> tuple[DataFrame, list[Entry]]:
-    """Competition log: one metric row per learner on the test rows, in list order, with runtime."""
+            threads: int = 8, auc: bool = True) -> tuple[DataFrame, list[Entry]]:
+    """Competition log: one metric row per learner on the test rows, in list order, with runtime.
+
+    Without ``auc`` the log has no AUC, which needs a sort of all scores.
+    """
     entries = fit_many(train, features, names, seed, threads=threads)
     scored = None
     for e in entries:
         part = label_rows(e.model.transform(test), e.algorithm, e.position)
         scored = part if scored is None else scored.unionByName(part)
-    log = metric_table(scored, ["algorithm", "position"])
+    keys = ["algorithm", "position"]
+    log = metric_table(scored, keys) if auc else M.confusion_metrics(scored, keys, predicted="predicted")
     spark = train.sparkSession
     runtimes = spark.createDataFrame([(e.algorithm, float(e.runtime)) for e in entries], "algorithm string, runtime_seconds double")
     log = log.join(runtimes, "algorithm").orderBy("position")
@@ -146,19 +160,47 @@ def cv_folds(train: DataFrame, folds: int, seed: int) -> DataFrame:
     return ranked.withColumn("_fold", ((F.col("_rank") - 1) % folds + 1).cast("int")).drop("_rank")
 
 
-def cv_score(train_folds: DataFrame, features: Sequence[str], name: str, params: dict, folds: int, metric: str, seed: int) -> float | None:
-    """Mean fold metric of one setting (AUC or balanced accuracy as a fraction)."""
-    scored = None
-    for f in range(1, folds + 1):
-        tr = train_folds.where(F.col("_fold") != f)
-        te = train_folds.where(F.col("_fold") == f)
-        model = learner(name, **params).fit(tr, features, seed)
-        part = model.transform(te).select(F.lit(f).alias("fold"), "cohort", "id", "pheno", "probability", "predicted")
-        scored = part if scored is None else scored.unionByName(part)
-    m = metric_table(scored, ["fold"])
-    col = METRIC_COLUMNS.get(metric, metric)
-    vals = [r[col] for r in m.select(col).collect() if r[col] is not None]
-    return (sum(vals) / len(vals) / 100.0) if vals else None
+def _held_out_scores(data: DataFrame, features: Sequence[str], models: dict) -> DataFrame:
+    """Rows (setting, fold, pheno, probability, predicted) of every model on the fold it left out, in one pass."""
+    def score(batches):
+        for pdf in batches:
+            x = feature_matrix(pdf, "_x")
+            for (setting, fold), model in models.items():
+                rows = np.flatnonzero(pdf["_fold"] == fold)
+                if len(rows):
+                    yield pd.DataFrame({"setting": setting, "fold": fold, "pheno": pdf["_y"].to_numpy()[rows],
+                                        "probability": model.scores(x[rows])})
+
+    rows = data.select(feature_array(features).alias("_x"), F.col("pheno").cast("int").alias("_y"), "_fold")
+    scored = rows.mapInPandas(score, "setting int, fold int, pheno int, probability double")
+    return scored.withColumn("predicted", M.predicted_from(F.col("probability")))
+
+
+def setting_scores(data: DataFrame, features: Sequence[str], name: str, settings: Sequence[dict], folds: int,
+                   metric: str, seed: int, threads: int = 8) -> list[float | None]:
+    """Mean fold metric (as a fraction) of each setting on ``data`` with fold numbers in ``_fold``.
+
+    Learners with ``fit_folds`` fit all folds and settings together; the others
+    run several fits at a time. One grouped job measures all of them.
+    """
+    together = getattr(learner(name), "fit_folds", None)
+    if together:
+        scored = _held_out_scores(data, features, together(data, features, settings, folds))
+    else:
+        def one(job):
+            i, f = job
+            model = learner(name, **settings[i]).fit(data.where(F.col("_fold") != f), features, seed)
+            rows = model.transform(data.where(F.col("_fold") == f))
+            return rows.select(F.lit(i).alias("setting"), F.lit(f).alias("fold"), "pheno", "probability", "predicted")
+
+        jobs = [(i, f) for i in range(len(settings)) for f in range(1, folds + 1)]
+        with ThreadPoolExecutor(max_workers=max(1, min(threads, len(jobs)))) as pool:
+            scored = reduce(DataFrame.unionByName, pool.map(one, jobs))
+    column = METRIC_COLUMNS.get(metric, metric)
+    keys = ["setting", "fold"]
+    measured = metric_table(scored, keys) if metric == "AUC" else M.confusion_metrics(scored, keys, predicted="predicted")
+    means = {r["setting"]: r["mean"] for r in measured.groupBy("setting").agg(F.avg(column).alias("mean")).collect()}
+    return [None if means.get(i) is None else means[i] / 100.0 for i in range(len(settings))]
 
 
 @dataclass
@@ -181,15 +223,10 @@ def tune(train: DataFrame, features: Sequence[str], name: str, max_tune: int = 5
     setting is refitted on all training rows.
     """
     space = SEARCH_SPACES.get(name, [])
-    rng = random.Random(seed)
-    settings = rng.sample(space, min(max_tune, len(space)))
-    if not settings:
-        # Nothing to try (no search space or no budget): the untuned model stands.
-        return TuneResult(name, 0, None, None, False, {}, None)
+    settings = random.Random(seed).sample(space, min(max_tune, len(space)))
     data = cv_folds(train, folds, seed).persist()
     candidates = [{}] + settings
-    with ThreadPoolExecutor(max_workers=max(1, min(threads, len(candidates)))) as pool:
-        scores = list(pool.map(lambda p: cv_score(data, features, name, p, folds, metric, seed), candidates))
+    scores = setting_scores(data, features, name, candidates, folds, metric, seed, threads)
     untuned = scores[0]
     best_i, best = None, None
     for i, s in enumerate(scores[1:], 1):

@@ -15,7 +15,7 @@ from cohortstack.operators import calls as K
 from cohortstack.operators import clinical as CL
 from cohortstack.operators import selection as SEL
 from cohortstack.operators import stacking as STK
-from cohortstack.plans.mltable import munged_table
+from cohortstack.plans.stacking import expert_and_meta_rows
 from cohortstack.plans.variants import prepared_tables
 from cohortstack.sources.sinks import path_exists, write_table_atomic
 from cohortstack.sources.tables import Study
@@ -57,9 +57,7 @@ def prepare_cohort_job(spark: SparkSession, root: str, out: str, method: str = "
 
 def save_algorithm_experts(spark: SparkSession, root: str, out: str, seed: int = 42, max_tune: int = 10) -> DataFrame:
     """Fit the single-source experts and save each with its column list (tuned model when kept)."""
-    df, feats = munged_table(Study.load(spark, root))
-    train = df.where(F.col("role") == "train").drop("role")
-    expert_rows = SEL.split_for_training(train, seed)[0].persist()
+    expert_rows, _, feats = expert_and_meta_rows(spark, root, seed)
     experts = STK.fit_algorithm_experts(expert_rows, feats, list(SEL.V2_LEARNERS), seed, max_tune)
     for e in experts:
         e.model.save(f"{out}/{e.name}")

@@ -1,15 +1,14 @@
 """Stacking jobs and repeated experiments on the munged discovery table.
 
-Tuning budgets: the single-model jobs use the full budget (every setting of a
-learner's search space, five folds). The repeated experiments take ``max_tune``
-as a parameter; their registered defaults skip tuning (the trained model is
-used, as when tuning does not beat it) because five repeats of competition plus
-tuning are hundreds of fits.
+Every expert and meta-learner is tuned with up to ``max_tune`` settings over five
+folds. The repeats of an experiment run at the same time: their many small jobs
+share the cluster.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,7 +66,7 @@ def stacking_benefit(spark: SparkSession, root: str) -> DataFrame:
     return _test_rows(rows).select("model", "tn", "fp", "fn", "tp", "balanced_accuracy_percent")
 
 
-def _expert_rows(spark, root, seed=42):
+def expert_and_meta_rows(spark, root, seed=42):
     df, feats = munged_table(Study.load(spark, root))
     train = df.where(F.col("role") == "train").drop("role")
     expert_rows, meta_rows = _split(train, seed, stage="experts")
@@ -78,7 +77,7 @@ def fit_algorithm_experts(spark: SparkSession, root: str, seed: int = 42, max_tu
                           path: str | None = None) -> DataFrame:
     """One trained and tuned expert per algorithm on the expert part of the training rows;
     each expert is saved with its column list (the tuned model when it was kept)."""
-    expert_rows, _, feats = _expert_rows(spark, root, seed)
+    expert_rows, _, feats = expert_and_meta_rows(spark, root, seed)
     fitted = K.fit_algorithm_experts(expert_rows, feats, list(experts), seed, max_tune)
     folder = path or sinks.scratch_path(spark, "experts")
     for e in fitted:
@@ -93,17 +92,17 @@ def _expert_table(spark, fitted):
     )
 
 
-def single_source_metaset(spark: SparkSession, root: str, seed: int = 42, max_tune: int = 0, experts=tuple(EXPERTS)) -> DataFrame:
+def single_source_metaset(spark: SparkSession, root: str, seed: int = 42, max_tune: int = 10, experts=tuple(EXPERTS)) -> DataFrame:
     """Expert hard labels beside label and features on the meta part (rows no expert trained on)."""
-    expert_rows, meta_rows, feats = _expert_rows(spark, root, seed)
+    expert_rows, meta_rows, feats = expert_and_meta_rows(spark, root, seed)
     fitted = K.fit_algorithm_experts(expert_rows, feats, list(experts), seed, max_tune)
     return K.meta_set(meta_rows, fitted, feats)
 
 
 def fit_meta_expert(spark: SparkSession, root: str, seed: int = 42, max_tune: int = 10, path: str | None = None) -> DataFrame:
     """Level 2 on the single-source meta-set; the whole stack is saved as one model."""
-    expert_rows, meta_rows, feats = _expert_rows(spark, root, seed)
-    fitted = K.fit_algorithm_experts(expert_rows, feats, EXPERTS, seed, 0)
+    expert_rows, meta_rows, feats = expert_and_meta_rows(spark, root, seed)
+    fitted = K.fit_algorithm_experts(expert_rows, feats, EXPERTS, seed, max_tune)
     metaset = K.meta_set(meta_rows, fitted, feats).persist()
     meta_feats = [f"pred_{e.name}" for e in fitted] + list(feats)
     meta = K.fit_meta(metaset, meta_feats, EXPERTS, seed, max_tune)
@@ -124,7 +123,7 @@ def _single_source_repeat(df, feats, test, rest, seed, max_tune):
     return K.Stack(experts, meta, list(feats))
 
 
-def predict_stack(spark: SparkSession, root: str, seed: int = SEEDS[0], max_tune: int = 0) -> DataFrame:
+def predict_stack(spark: SparkSession, root: str, seed: int = SEEDS[0], max_tune: int = 10) -> DataFrame:
     """Two-level predictions for the balanced test rows: experts, then the meta-learner."""
     df, feats = _munged(spark, root)
     test, rest = _balanced(df, 2020)
@@ -132,36 +131,44 @@ def predict_stack(spark: SparkSession, root: str, seed: int = SEEDS[0], max_tune
     return stack.transform(test).select("cohort", "id", "pheno", "probability", "predicted")
 
 
+def _repeats(one, seeds) -> list[tuple]:
+    """Rows of ``one(iteration, seed)`` for every seed, in order of the iterations."""
+    with ThreadPoolExecutor(max_workers=max(1, len(seeds))) as pool:
+        return [row for rows in pool.map(one, range(1, len(seeds) + 1), seeds) for row in rows]
+
+
 def _score(model_rows: DataFrame) -> float | None:
     return M.confusion_metrics(model_rows, [], predicted="predicted").first()["balanced_accuracy_percent"]
 
 
-def baseline_experiment(spark: SparkSession, root: str, seeds=tuple(SEEDS), max_tune: int = 0) -> DataFrame:
+def baseline_experiment(spark: SparkSession, root: str, seeds=tuple(SEEDS), max_tune: int = 10) -> DataFrame:
     """Per algorithm and seed: train (and tune) one learner on the rest, test on the fixed balanced set."""
     df, feats = _munged(spark, root)
     test, rest = _balanced(df, 2020)
-    rows = []
-    for it, seed in enumerate(seeds, 1):
-        with ThreadPoolExecutor(max_workers=4) as pool:
-            experts = list(pool.map(lambda a: K.fit_expert(rest, feats, [a], seed, max_tune, threads=1), EXPERTS))
-        for e in experts:
-            rows.append((it, e.algorithm, e.trained_mean, e.tuned_mean, _score(e.model.transform(test))))
-    return spark.createDataFrame(rows, "iteration int, algorithm string, trained_mean double, tuned_mean double, test_score double")
 
+    def one(it, seed):
+        experts = K.fit_algorithm_experts(rest, feats, EXPERTS, seed, max_tune)
+        return [(it, e.algorithm, e.trained_mean, e.tuned_mean, _score(e.model.transform(test))) for e in experts]
+
+    return spark.createDataFrame(_repeats(one, seeds), "iteration int, algorithm string, trained_mean double, tuned_mean double, test_score double")
+
+
+def _stack_scores(it: int, stack: K.Stack, test: DataFrame) -> list[tuple]:
+    """One row per expert and one for the stack: scores from training and on the test rows."""
+    parts = [(e.name, e, e.model) for e in stack.experts] + [("stack", stack.meta, stack)]
+    return [(it, name, e.trained_mean, e.tuned_mean, e.algorithm, _score(model.transform(test))) for name, e, model in parts]
 
-def single_source_experiment(spark: SparkSession, root: str, seeds=tuple(SEEDS), max_tune: int = 0) -> DataFrame:
+
+def single_source_experiment(spark: SparkSession, root: str, seeds=tuple(SEEDS), max_tune: int = 10) -> DataFrame:
     """Per seed: 70/30 split of the rest, algorithm experts, meta-learner, balanced test."""
     df, feats = _munged(spark, root)
     test, rest = _balanced(df, 2020)
-    rows = []
-    for it, seed in enumerate(seeds, 1):
-        stack = _single_source_repeat(df, feats, test, rest, seed, max_tune)
-        for e in stack.experts:
-            rows.append((it, e.name, e.trained_mean, e.tuned_mean, e.algorithm, _score(e.model.transform(test))))
-        m = stack.meta
-        rows.append((it, "stack", m.trained_mean, m.tuned_mean, m.algorithm, _score(stack.transform(test))))
+
+    def one(it, seed):
+        return _stack_scores(it, _single_source_repeat(df, feats, test, rest, seed, max_tune), test)
+
     return spark.createDataFrame(
-        rows, "iteration int, expert string, trained_mean double, tuned_mean double, best_algo string, test_score double")
+        _repeats(one, seeds), "iteration int, expert string, trained_mean double, tuned_mean double, best_algo string, test_score double")
 
 
 def group_experts(rows: DataFrame, feats: list[str], group: str, seed: int, max_tune: int,
@@ -192,14 +199,14 @@ def group_experts(rows: DataFrame, feats: list[str], group: str, seed: int, max_
         ex = ex.persist()
         panel_set = set(panel)
         gf = [c for c in feats if present is None or c not in panel_set or c in present.get(g, set())]
-        e = K.fit_expert(ex, gf, list(algorithms), seed, max_tune, name=str(g), threads=1)
+        e = K.fit_expert(ex, gf, list(algorithms), seed, max_tune, name=str(g))
         return g, e, meta
 
     with ThreadPoolExecutor(max_workers=4) as pool:
         return list(pool.map(one, groups))
 
 
-def fit_cohort_experts(spark: SparkSession, root: str, seed: int = 42, max_tune: int = 0, path: str | None = None) -> DataFrame:
+def fit_cohort_experts(spark: SparkSession, root: str, seed: int = 42, max_tune: int = 10, path: str | None = None) -> DataFrame:
     """One expert per discovery cohort with at least 40 labelled rows, each saved with its columns."""
     st = Study.load(spark, root)
     df, feats = munged_table(st)
@@ -234,34 +241,30 @@ def _multi_metaset(spark, root, seed, max_tune, private: bool):
     return K.meta_set(metas, experts, common)
 
 
-def multi_source_metaset(spark: SparkSession, root: str, seed: int = 42, max_tune: int = 0) -> DataFrame:
+def multi_source_metaset(spark: SparkSession, root: str, seed: int = 42, max_tune: int = 10) -> DataFrame:
     """Every cohort expert scores every cohort's meta rows; only features common to all experts pass."""
     return _multi_metaset(spark, root, seed, max_tune, private=False)
 
 
-def private_metaset(spark: SparkSession, root: str, seed: int = 42, max_tune: int = 0) -> DataFrame:
+def private_metaset(spark: SparkSession, root: str, seed: int = 42, max_tune: int = 10) -> DataFrame:
     """As the multi-source meta-set, but only keys, label and predictions leave a cohort."""
     return _multi_metaset(spark, root, seed, max_tune, private=True)
 
 
-def multi_source_experiment(spark: SparkSession, root: str, seeds=tuple(SEEDS), max_tune: int = 0) -> DataFrame:
+def multi_source_experiment(spark: SparkSession, root: str, seeds=tuple(SEEDS), max_tune: int = 10) -> DataFrame:
     """Three fixed shards as pseudo-cohorts: per seed, shard experts, meta-learner, balanced test."""
     df, feats = _munged(spark, root)
     test, rest = _balanced(df, 2020)
     sharded = shard_rows(rest, 3, 928).persist()
-    rows = []
-    for it, seed in enumerate(seeds, 1):
-        res = group_experts(sharded.withColumn("shard", F.concat(F.lit("shard_"), F.col("shard"))), feats, "shard", seed, max_tune, min_rows=1)
+    sharded = sharded.withColumn("shard", F.concat(F.lit("shard_"), F.col("shard")))
+
+    def one(it, seed):
+        res = group_experts(sharded, feats, "shard", seed, max_tune, min_rows=1)
         experts = [e for _, e, _ in res]
-        metas = res[0][2]
-        for _, _, m in res[1:]:
-            metas = metas.unionByName(m)
-        metaset = K.meta_set(metas.drop("shard"), experts, feats).persist()
+        metaset = K.meta_set(reduce(DataFrame.unionByName, [m for _, _, m in res]).drop("shard"), experts, feats).persist()
         meta_feats = [f"pred_{e.name}" for e in experts] + list(feats)
         meta = K.fit_meta(metaset, meta_feats, EXPERTS, seed, max_tune)
-        stack = K.Stack(experts, meta, list(feats))
-        for e in experts:
-            rows.append((it, e.name, e.trained_mean, e.tuned_mean, e.algorithm, _score(e.model.transform(test))))
-        rows.append((it, "stack", meta.trained_mean, meta.tuned_mean, meta.algorithm, _score(stack.transform(test))))
+        return _stack_scores(it, K.Stack(experts, meta, list(feats)), test)
+
     return spark.createDataFrame(
-        rows, "iteration int, expert string, trained_mean double, tuned_mean double, best_algo string, test_score double")
+        _repeats(one, seeds), "iteration int, expert string, trained_mean double, tuned_mean double, best_algo string, test_score double")

@@ -213,14 +213,14 @@ def _external_report(scored: DataFrame) -> DataFrame:
     )
 
 
-def validate_external(spark: SparkSession, root: str, method: str = "PRSICE", seed: int = 42, max_tune: int = 0) -> DataFrame:
+def validate_external(spark: SparkSession, root: str, method: str = "PRSICE", seed: int = 42, max_tune: int = 10) -> DataFrame:
     """Per external cohort: metrics of the stack trained on the discovery cohorts."""
     stack, external, _ = _stack_on_prepared(Study.load(spark, root), method, seed, "1SmE", max_tune)
     return _external_report(stack.transform(external))
 
 
 def cross_cohort_study(spark: SparkSession, root: str, mode: str = "1SmE", method: str = "PRSICE", seed: int = 42,
-                       max_tune: int = 0, folder: str | None = None) -> DataFrame:
+                       max_tune: int = 10, folder: str | None = None) -> DataFrame:
     """Panel, experts and stack on the discovery cohorts, then a report per external cohort (written out)."""
     stack, external, panel = _stack_on_prepared(Study.load(spark, root), method, seed, mode, max_tune)
     folder = folder or sinks.scratch_path(spark, "study")

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import inspect
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from cohortstack.operators import metrics as M
 from cohortstack.operators import selection as SEL
 from cohortstack.operators import stacking as K
+from cohortstack.operators.learners import LEARNERS
+from cohortstack.plans import stacking, variants
 from tests.test_learners import make
 
 
@@ -52,3 +57,33 @@ def test_stack_uses_only_meta_rows_and_scores_all_test_rows(spark):
     out = stack.transform(df.where("role='test'"))
     assert out.count() == df.where("role='test'").count()
     assert out.where(F.col("probability").isNull()).count() == 0
+
+
+@pytest.mark.parametrize("name", ["logistic", "modified_huber", "lda", "qda"])
+def test_folds_fitted_together_equal_separate_fits(spark, name):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(90, 3))
+    label = (x[:, 0] - x[:, 1] + rng.normal(size=90) > 0).astype(int)
+    rows = [("A", str(i), int(y), i % 3 + 1, *map(float, v)) for i, (y, v) in enumerate(zip(label, x))]
+    df = spark.createDataFrame(rows, "cohort string, id string, pheno int, _fold int, a double, b double, c double")
+    settings = [{}, SEL.SEARCH_SPACES[name][0]]
+    together = type(SEL.learner(name)).fit_folds(df, ["a", "b", "c"], settings, 3)
+    assert len(together) == 6
+    for setting, fold in [(0, 1), (1, 3)]:
+        alone = SEL.learner(name, **settings[setting]).fit(df.where(f"_fold <> {fold}"), ["a", "b", "c"])
+        assert np.allclose(together[setting, fold].scores(x), alone.scores(x), atol=1e-5)
+
+
+def test_every_learner_has_settings_to_try():
+    SEL.learner("knn")
+    assert set(LEARNERS) <= {name for name, space in SEL.SEARCH_SPACES.items() if space}
+
+
+def test_stacking_jobs_tune_by_default():
+    jobs = [
+        stacking.fit_algorithm_experts, stacking.single_source_metaset, stacking.fit_meta_expert, stacking.predict_stack,
+        stacking.baseline_experiment, stacking.single_source_experiment, stacking.fit_cohort_experts,
+        stacking.multi_source_metaset, stacking.private_metaset, stacking.multi_source_experiment,
+        variants.validate_external, variants.cross_cohort_study,
+    ]
+    assert all(inspect.signature(job).parameters["max_tune"].default == 10 for job in jobs)
