@@ -37,13 +37,19 @@ from cohortstack.operators.moments import feature_matrix, grouped_sums
 LABEL = "pheno"
 
 
+def _filled(feature: str, fill: float = 0.0) -> str:
+    """SQL for a feature as double, with nulls and NaN as ``fill``."""
+    name = feature.replace("`", "``")
+    return f"coalesce(nanvl(cast(`{name}` as double), {float(fill)}D), {float(fill)}D)"
+
+
 def feature_array(features: Sequence[str], fill: float = 0.0) -> Column:
-    """Ordered double array of the named features; nulls and NaN become ``fill``."""
-    cols = []
-    for c in features:
-        x = F.col(f"`{c}`").cast("double")
-        cols.append(F.when(x.isNull() | F.isnan(x), F.lit(fill)).otherwise(x))
-    return F.array(*cols)
+    """Ordered double array of the named features; nulls and NaN become ``fill``.
+
+    One SQL text takes a single call to the JVM; with many features, building the
+    same from column objects takes longer than a small fit.
+    """
+    return F.expr(f"cast(array({', '.join(_filled(c, fill) for c in features)}) as array<double>)")
 
 
 def _with_x(df: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -309,11 +315,8 @@ class LinearFitted(Fitted):
         return (np.clip(f, -1.0, 1.0) + 1.0) / 2.0 if self.link == "clip" else 1.0 / (1.0 + np.exp(-f))
 
     def decision(self, df: DataFrame) -> Column:
-        f = F.lit(float(self.intercept))
-        for c, w in zip(self.features, self.weights):
-            x = F.col(f"`{c}`").cast("double")
-            f = f + F.lit(float(w)) * F.when(x.isNull() | F.isnan(x), 0.0).otherwise(x)
-        return f
+        terms = [f"({float(w)!r}D) * {_filled(c)}" for c, w in zip(self.features, self.weights)]
+        return F.expr(" + ".join([f"({float(self.intercept)!r}D)", *terms]))
 
     def probability(self, df: DataFrame) -> DataFrame:
         f = self.decision(df)
