@@ -8,16 +8,14 @@ in a register with the chance of the weighted Jaccard similarity. Points are
 drawn in order of time and only while they can still come first.
 
 Bands of registers bring likely pairs together. Each group is first compared with
-its most central member. Where that leaves a few members outside the group's main
-class, these are compared with all others; where it leaves many, the group is
-divided by further bands. So no group is expanded into all its pairs. Every
-candidate pair is verified on the full multisets.
+its most central member. Texts of groups that this leaves in several classes are
+then joined on their rarest shingles, which finds every similar pair among them
+without expanding a group into all its pairs. Every candidate pair is verified on
+the full multisets.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -30,12 +28,11 @@ from cohortstack.llm.components import connected_components
 BANDS, ROWS = 26, 5
 REGISTERS = BANDS * ROWS
 
-#: A group with up to so many members outside its main class compares each of them with the whole group.
-FEW = 24
+#: So many of the most frequent shingles are put in order of frequency; rarer ones come before them.
+FREQUENT = 1 << 20
 
-#: Any other group is divided by this many further bands, until a group shares LEVELS + 1 of them.
-NEXT_BANDS = 3
-LEVELS = (BANDS - 1) // NEXT_BANDS
+#: Texts are joined by classes of length, each so much longer than the one before.
+LENGTH_STEP = 1.02
 
 
 def shingles(column: pa.Array, size: int = 5) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -131,62 +128,88 @@ def _links(pairs: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
     return measured.where(F.col("alike") >= similarity).select("a", "b")
 
 
+def _frequent(members: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent elements of the multisets in ``members``, sorted, and the number of texts with each."""
+    counts = stored(members.select(F.explode("bag").alias("code")).groupBy("code").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "frequencies")
+    least, total = 2**62, 0
+    for row in counts.groupBy("n").agg(F.count(F.lit(1)).alias("codes")).orderBy(F.desc("n")).toLocalIterator():
+        total += row["codes"]
+        if total > FREQUENT:
+            break
+        least = row["n"]
+    found = counts.where(F.col("n") >= least).toArrow()
+    code, n = found["code"].to_numpy(), found["n"].to_numpy()
+    order = np.argsort(code)
+    return code[order], n[order]
+
+
+def _similar_candidates(members: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of ``members`` (id, label, bag) with different labels; none that is similar enough is missing.
+
+    Multisets of m and n elements with this similarity share at least
+    ``share * (m + n)`` of them. With all elements in one order, rare ones first,
+    the first shared one therefore has at least so many elements from it on in
+    both. Texts are joined on elements for which this holds.
+    """
+    share = similarity / (1 + similarity)
+    frequent = members.sparkSession.sparkContext.broadcast(_frequent(members))
+
+    def first(column: pa.Array) -> pa.Array:
+        codes, counts = frequent.value
+        out = []
+        for bag in column:
+            own = bag.values.to_numpy()
+            place = np.searchsorted(codes, own)
+            known = place < len(codes)
+            known[known] = codes[place[known]] == own[known]
+            count = np.zeros(len(own), np.int64)
+            count[known] = counts[place[known]]
+            out.append(own[np.lexsort([own, count])][: int(len(own) * (1 - similarity) + 1e-6) + 1])
+        bounds = np.concatenate([[0], np.cumsum([len(x) for x in out], dtype=np.int64)])
+        return lists(np.concatenate([np.zeros(0, np.int64), *out]), bounds, pa.int64())
+
+    rarest = F.posexplode(F.arrow_udf(first, "array<bigint>")("bag")).alias("at", "code")
+    placed = stored(members.select("id", "label", F.size("bag").alias("n"), rarest).withColumn("left", F.col("n") - F.col("at")).drop("at"), "rarest")
+    several = placed.groupBy("code").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("code")
+    placed = stored(placed.join(several, "code"), "shared")
+
+    step = lambda n: F.floor(F.log(n) / float(np.log(LENGTH_STEP)) + 1e-9)
+    # A text looks for those that are not longer, up to the length at which this element can be the first shared one.
+    longest = F.least(F.col("n").cast("double"), F.col("left") / share - F.col("n") + 1e-6)
+    shortest = F.col("n") * similarity - 1e-6
+    longer = placed.where(longest >= shortest).select(
+        "code", *[F.col(x).alias(f"{x}_a") for x in ("id", "label", "n", "left")], F.explode(F.sequence(step(shortest), step(longest))).alias("step")
+    )
+    shorter = placed.where(F.col("left") >= 2 * share * F.col("n") - 1e-6).withColumn("step", step(F.col("n")))
+    least = share * (F.col("n_a") + F.col("n")) - 1e-6
+    found = longer.join(shorter, ["code", "step"]).where(
+        (F.col("label_a") != F.col("label")) & (F.struct("n", "id") < F.struct("n_a", "id_a")) & (F.least("left_a", "left") >= least)
+    )
+    return found.select(F.least("id_a", "id").alias("a"), F.greatest("id_a", "id").alias("b")).distinct()
+
+
 def _linked_texts(texts: DataFrame, documents: DataFrame, similarity: float) -> DataFrame:
     """(id, component) of every text of ``texts`` (id, bands) that is linked to another one.
 
-    Members of one component need no further pairs, so only groups that hold
-    several components are compared or divided. What is still open after the
-    last division is compared in full.
+    Members of one component need no further pairs, so only the texts of groups
+    that hold several components are searched further.
     """
-    pairs = stored(_central_pairs(texts.select("id", F.explode("bands").alias("key"))).distinct(), "pairs")
+    keyed = texts.select("id", F.explode("bands").alias("key"))
+    pairs = stored(_central_pairs(keyed).distinct(), "pairs")
     ends = pairs.select(F.col("a").alias("id")).union(pairs.select(F.col("b").alias("id"))).distinct()
     contents = F.arrow_udf(lambda column: by_slices(_contents, column), "array<bigint>")
-    # Every member of any group is an end of one of these pairs, so later rounds find their contents here.
+    # Every member of any group is an end of one of these pairs, so the further search finds its contents here.
     bags = stored(
         documents.withColumnRenamed("doc_id", "id").join(perhaps_small(stored(ends, "ends")), "id", "left_semi").select("id", contents("text").alias("bag")),
         "contents",
     )
-    tested, components = pairs, connected_components(_links(pairs, bags, similarity))
-    members = None
-    for level in range(LEVELS + 1):
-        label = F.coalesce("component", "id").alias("label")
-        if members is None:
-            labelled = texts.join(components, "id", "left").select("id", label, F.posexplode("bands").alias("band", "key"))
-        else:
-            labelled = members.join(components, "id", "left").select("id", label, "band", "key", "bands")
-        sizes = labelled.groupBy("key", "label").agg(F.count(F.lit(1)).alias("n")).groupBy("key").agg(
-            F.sum("n").alias("n"), F.max(F.struct("n", "label")).alias("main")
-        )
-        others = sizes.select("key", F.col("main.label").alias("main"), (F.col("n") - F.col("main.n")).alias("others"), "n")
-        unsettled = stored(labelled.join(others.where("n > 2 and others > 0").drop("n"), "key"), "unsettled")
-        in_full = F.col("others") <= (FEW if level < LEVELS else 2**62)
-        few = unsettled.where(in_full)
-        apart = few.where("label <> main").select("key", F.col("id").alias("a"), F.col("label").alias("label_a"))
-        sides = apart.join(few.select("key", F.col("id").alias("b"), "label", "main"), "key")
-        sides = sides.where("label_a <> label and (label = main or a < b)")
-        pairs = sides.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        large = unsettled.where(~in_full)
-        divided = large.limit(1).count() > 0
-        if divided:
-            if members is None:
-                large = large.join(texts, "id")
-            step = F.explode(F.sequence(F.lit(1), F.lit(NEXT_BANDS))).alias("step")
-            next_band = (F.col("band") + F.col("step")) % BANDS
-            members = stored(
-                large.select("id", "band", "key", "bands", step).select(
-                    "id", next_band.alias("band"), F.xxhash64("key", "step", F.get("bands", next_band)).alias("key"), "bands"
-                ),
-                "members",
-            )
-            pairs = pairs.union(_central_pairs(members))
-        pairs = stored(pairs.distinct().join(tested, ["a", "b"], "left_anti"), "pairs")
-        if pairs.limit(1).count():
-            found = _links(pairs, bags, similarity)
-            components = connected_components(found.union(components.select("id", "component")))
-            tested = tested.union(pairs)
-        if not divided:
-            break
-    return components
+    components = connected_components(_links(pairs, bags, similarity))
+    labelled = keyed.join(components, "id", "left").select("id", "key", F.coalesce("component", "id").alias("label"))
+    groups = labelled.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("label").alias("low"), F.max("label").alias("high"))
+    unsettled = labelled.join(groups.where("n > 2 and low < high").select("key"), "key").select("id", "label").distinct()
+    members = stored(unsettled.join(bags, "id"), "unsettled")
+    pairs = stored(_similar_candidates(members, similarity), "pairs")
+    return connected_components(_links(pairs, bags, similarity).union(components.select("id", "component")))
 
 
 def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8) -> DataFrame:

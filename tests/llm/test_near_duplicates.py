@@ -35,9 +35,9 @@ def test_signatures_estimate_the_weighted_similarity():
     assert abs(np.mean(same) - truth) < 0.03
 
 
-@pytest.mark.parametrize("few", [24, 4])
-def test_classes_match_all_pairs(spark, monkeypatch, few):
-    monkeypatch.setattr(near_duplicates, "FEW", few)
+@pytest.mark.parametrize("frequent", [1 << 20, 100])
+def test_classes_match_all_pairs(spark, monkeypatch, frequent):
+    monkeypatch.setattr(near_duplicates, "FREQUENT", frequent)
     rng = random.Random(9)
     word = lambda: "".join(rng.choice("abcdefg") for _ in range(4))
     texts = [" ".join(word() for _ in range(rng.randint(30, 200))) for _ in range(25)]
@@ -64,3 +64,17 @@ def test_classes_match_all_pairs(spark, monkeypatch, few):
                 parent[y] = x
     assert got == {i: root(i) for i in range(len(texts))}
     assert near_duplicate_classes(docs.limit(0)).count() == 0
+
+
+def test_pairs_within_a_large_family_are_found(spark):
+    """Pages with one template are just below the threshold to each other; some have a copy just above it."""
+    rng = random.Random(4)
+    fresh = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    template = fresh(260)
+    pages = [template + fresh(33) for _ in range(2000)]
+    copies = [page[:130] + fresh(28) + page[158:] for page in pages[:1000]]
+    texts = [" ".join(page) for page in pages + copies]
+    assert similarity(bag(texts[0]), bag(texts[1])) < 0.8 <= similarity(bag(texts[0]), bag(texts[2000])) < 0.81
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = dict(near_duplicate_classes(docs).collect())
+    assert got == {i: i % 2000 for i in range(3000)}
