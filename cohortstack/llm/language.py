@@ -25,6 +25,12 @@ from cohortstack.llm.columns import by_slices, slices
 
 UNDETERMINED = "und"
 
+
+def has_letter(text: str = "text") -> Column:
+    """Whether a text has a letter of any script; false for null."""
+    return F.coalesce(F.col(text).cast("string").rlike(r"\p{L}"), F.lit(False))
+
+
 #: Letters fall into so many symbols; 0 stands for everything else.
 _SYMBOLS = 64
 _GRAMS = _SYMBOLS**3

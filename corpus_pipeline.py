@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortstack.llm.columns import perhaps_small, stored
 from cohortstack.llm.contamination import benchmark_hits
-from cohortstack.llm.language import UNDETERMINED, predicted_language, train_language_model
+from cohortstack.llm.language import UNDETERMINED, has_letter, predicted_language, train_language_model
 from cohortstack.llm.near_duplicates import near_duplicate_classes
 from cohortstack.llm.packing import pack_documents
 from cohortstack.llm.personal_data import masked, personal_data, train_field
@@ -21,7 +21,10 @@ from cohortstack.llm.personal_data import masked, personal_data, train_field
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without text in any language: null texts and texts without a letter."""
-    found = predicted_language(docs, train_language_model(docs))
+    model = train_language_model(docs)
+    if not model.languages:  # no document has a label to learn from
+        return docs.where(has_letter())
+    found = predicted_language(docs, model)
     return docs.withColumn("_found", found).where(F.col("_found.lang") != UNDETERMINED).drop("_found")
 
 
