@@ -3,9 +3,9 @@
 Patterns find e-mail and network addresses, card and telephone numbers. They
 miss mentions in another form: a number repeated without its prefix, say. A
 conditional random field over the tokens with a digit or an at sign labels
-those too: neighbouring tokens share potentials, and so do distant tokens that
-repeat the same characters. Loopy message passing spreads the labels until all
-mentions in a document agree. Its weights are learned from the pattern matches
+those too: neighbouring tokens share potentials, and so do all tokens of a document
+that repeat the same characters, through one shared node. Loopy message passing
+spreads the labels until they no longer change. Its weights are learned from the pattern matches
 of a bounded sample of documents.
 """
 
@@ -169,29 +169,50 @@ def fit_weights(nodes: Nodes, steps: int = 150) -> FieldWeights:
     return weights
 
 
-def label_chances(nodes: Nodes, weights: FieldWeights, rounds: int = 10) -> np.ndarray:
-    """Chances of each node's labels after loopy message passing; pattern matches are given."""
+def label_chances(nodes: Nodes, weights: FieldWeights, tolerance: float = 1e-4) -> np.ndarray:
+    """Chances of each node's labels after loopy message passing; pattern matches are given.
+
+    All mentions of a repeated token are tied to one shared node. A pattern match
+    of any mention gives its label, so it reaches every other mention directly.
+    """
+    n = len(nodes.label)
     own = _softmax(weights.shape[nodes.shape].sum(1))
     given = nodes.label != _NONE
     own[given] = np.eye(_LABELS)[nodes.label[given]] * (1 - 1e-6) + 1e-6 / _LABELS
-    links = [(np.flatnonzero(link >= 0), link[link >= 0], table) for link, table in ((nodes.next_to, weights.next_to), (nodes.like, weights.like))]
-    later = np.concatenate([a for a, _, _ in links])
-    earlier = np.concatenate([b for _, b, _ in links])
-    tables = np.concatenate([np.broadcast_to(np.exp(t), (len(a), _LABELS, _LABELS)) for a, _, t in links])
-    forth = np.full((len(later), _LABELS), 1 / _LABELS)  # from the earlier token to the later one
+    first = np.where(nodes.like >= 0, nodes.like, np.arange(n))
+    while (first[first] != first).any():
+        first = first[first]
+    matches = np.zeros((n, _LABELS))
+    np.add.at(matches, first[given], np.eye(_LABELS)[nodes.label[given]])
+    matches = matches[first]
+    known = matches.sum(1) > 0
+    told = known & ~given
+    own[told] *= matches[told] / matches[told].sum(1, keepdims=True) @ np.exp(weights.like)
+    repeated = np.flatnonzero(~known & (np.bincount(first, minlength=n)[first] > 1))
+    tokens, shared = np.unique(first[repeated], return_inverse=True)
+    beside = np.flatnonzero(nodes.next_to >= 0)
+    later = np.concatenate([beside, repeated])
+    earlier = np.concatenate([nodes.next_to[beside], n + shared])
+    tables = np.concatenate([np.broadcast_to(np.exp(t), (len(a), _LABELS, _LABELS)) for a, t in ((beside, weights.next_to), (repeated, weights.like))])
+    forth = np.full((len(later), _LABELS), 1 / _LABELS)  # from the earlier token or shared node to the later token
     back = forth.copy()
-    belief = np.log(own)
-    for _ in range(rounds):
+    belief = np.log(np.concatenate([own, np.full((len(tokens), _LABELS), 1 / _LABELS)]))
+    rounds, change = 0, 1.0
+    while len(later) and change > tolerance:
         total = belief.copy()
         np.add.at(total, later, np.log(forth))
         np.add.at(total, earlier, np.log(back))
         from_earlier, from_later = _softmax(total[earlier] - np.log(back)), _softmax(total[later] - np.log(forth))
-        forth = np.einsum("eab,ea->eb", tables, from_earlier)
-        back = np.einsum("eab,eb->ea", tables, from_later)
-        forth, back = (x / x.sum(1, keepdims=True) + 1e-9 for x in (forth, back))
+        new = np.einsum("eab,ea->eb", tables, from_earlier), np.einsum("eab,eb->ea", tables, from_later)
+        # Messages that swing to and fro settle with smaller and smaller steps.
+        step = 0.5 ** (rounds // 50)
+        moves = [step * (x / x.sum(1, keepdims=True) + 1e-9 - old) for x, old in zip(new, (forth, back), strict=True)]
+        forth, back = forth + moves[0], back + moves[1]
+        change = max(np.abs(move).max() for move in moves)
+        rounds += 1
     np.add.at(belief, later, np.log(forth))
     np.add.at(belief, earlier, np.log(back))
-    return _softmax(belief)
+    return _softmax(belief[:n])
 
 
 def train_field(documents: DataFrame, text: str = "text", sample: int = 4000) -> FieldWeights:

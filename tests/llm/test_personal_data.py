@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from cohortstack.llm.personal_data import KINDS, _luhn, masked, pattern_spans, personal_data, train_field
+from cohortstack.llm.personal_data import KINDS, FieldWeights, _luhn, _nodes, label_chances, masked, pattern_spans, personal_data, train_field
 
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -52,11 +53,23 @@ def test_repeated_mentions_are_found(spark):
         n, year = number(), 1900 + i % 100
         rows.append((i, f"In {year} call +1 (499) {n} or write to u{i}@mail.example.com now. Section {i} of 12. Or +1 (499) {n}.", n))
     rows += [(1000, "Call +1 (499) 555-6503 today. Again: 555-6503, since 1999.", ""), (1001, None, ""), (1002, "", ""), (1003, "Nothing in 2001 here", "")]
+    rows += [(1004, "Call +1 (499) 555-6503 today." + " Again: 555-6503, since 1999." * 50, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, spans string")
     found = docs.withColumn("found", personal_data(docs, train_field(docs)))
     got = {r.doc_id: r for r in found.where("doc_id >= 1000").withColumn("clean", masked("text", "found.spans")).collect()}
     assert [s.kind for s in got[1000].found.base] == ["phone"]
     assert got[1000].clean == "Call [PHONE] today. Again: [PHONE], since 1999."
+    assert got[1004].clean == "Call [PHONE] today." + " Again: [PHONE], since 1999." * 50
     assert got[1001].found.spans == got[1002].found.spans == got[1003].found.spans == []
     assert got[1001].clean is None and got[1003].clean == "Nothing in 2001 here"
     assert found.where(F.size("found.spans") != 3).where("doc_id < 1000").count() == 0
+
+
+def test_a_match_reaches_every_repeat():
+    text = "Call +1 (499) 555-6503 today." + " Again: 555-6503, since then." * 50
+    nodes = _nodes([text], [pattern_spans(text)])
+    none = len(KINDS)
+    weights = FieldWeights(np.zeros((1024, none + 1)), np.zeros((none + 1, none + 1)), 4 * np.eye(none + 1))
+    weights.shape[:, none] = 0.3  # by themselves, tokens are rather no personal data
+    repeats = label_chances(nodes, weights)[-50:, KINDS.index("phone")]
+    assert repeats.min() > 0.9 and np.ptp(repeats) < 1e-6
