@@ -10,8 +10,10 @@ that they lack fall back on their own best container.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
@@ -43,6 +45,9 @@ _ASIDE_NAMES = frozenset(
     "replies search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 
+#: Those of them for what readers write; it can be longer than the article, in any form of name.
+_REPLIES = frozenset("comment comments disqus replies".split())
+
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.DOTALL
 )
@@ -56,6 +61,18 @@ class _Element:
     path: str
     aside: bool
     container: int
+    suspect: int
+
+
+@dataclass
+class _Suspect:
+    """An element with names that hint at something else than the article."""
+
+    above: int
+    names: frozenset[str]
+    around: frozenset[str]  # such names of the elements around it
+    length: int = 0
+    article: bool = False  # whether it holds one
 
 
 @dataclass
@@ -70,14 +87,58 @@ def _names(attributes: str) -> list[str]:
     return [name for found in _ATTRIBUTE.finditer(attributes) for name in (found[2] or found[3] or found[4] or "").split()]
 
 
+@lru_cache(maxsize=1 << 14)
+def _words(name: str) -> frozenset[str]:
+    return frozenset(re.split(r"[^a-z]+", name.lower())) - {""}
+
+
+def _plain(name: str) -> bool:
+    """Whether a name says by itself what its element is: ``sidebar``, but not ``has-sidebar``."""
+    return _words(name) <= _ASIDE_NAMES or not _words(name).isdisjoint(_REPLIES)
+
+
 class Page:
-    """The text blocks of a page, without menus and the like, and the containers that hold them."""
+    """The text blocks of a page, without menus and the like, and the containers that hold them.
+
+    Names such as ``has-sidebar`` also stand on what surrounds the article, so the
+    page is read once to see what the elements with such names hold.
+    """
 
     def __init__(self, html: str):
+        self.excluded: set[int] = set()
+        self._read(html)
+        self.excluded = self._beside_article()
+        if self.excluded:
+            self._read(html)
+            if not self.blocks:  # the names stand around everything
+                self.excluded = set()
+                self._read(html)
+
+    def _beside_article(self) -> set[int]:
+        """The suspects that hold no article and have a plain name, or one whose elements hold no more than half of the other text."""
+        for suspect in self.suspects[:0:-1]:
+            above = self.suspects[suspect.above]
+            above.length += suspect.length
+            above.article |= suspect.article
+        held, beside = Counter(), 0
+        for suspect in self.suspects[1:]:
+            for name in suspect.names - suspect.around:
+                held[name] += suspect.length
+            if not suspect.article and any(map(_plain, suspect.names)) and not any(map(_plain, suspect.around)):
+                beside += suspect.length
+        half = (self.suspects[0].length - beside) / 2
+        return {
+            i
+            for i, suspect in enumerate(self.suspects)
+            if not suspect.article and any(_plain(name) or held[name] <= half for name in suspect.names)
+        }
+
+    def _read(self, html: str) -> None:
+        self.suspects = [_Suspect(0, frozenset(), frozenset())]
         self.containers = [_Container("", -1)]
         self.blocks: list[tuple[int, str]] = []
         self.text: list[str] = []
-        self.stack = [_Element("", "", False, 0)]
+        self.stack = [_Element("", "", False, 0, 0)]
         at = 0
         while found := _TAG.search(html, at):
             self._add(html[at : found.start()])
@@ -98,6 +159,7 @@ class Page:
     def _add(self, text: str) -> None:
         if text and not self.stack[-1].aside:
             self.text.append(text)
+            self.suspects[self.stack[-1].suspect].length += len("".join(text.split()))
 
     def _break(self) -> None:
         """End the current block."""
@@ -116,14 +178,21 @@ class Page:
         above = self.stack[-1]
         names = _names(attributes) if attributes else []
         aside = above.aside or tag in _ASIDE or tag in _RAW or bool(attributes and _HIDDEN.search(attributes))
-        if tag not in ("html", "body", "article", "main"):
-            aside = aside or any(part in _ASIDE_NAMES for name in names for part in re.split(r"[^a-z]+", name.lower()))
+        suspect = above.suspect
+        if tag in ("article", "main"):
+            self.suspects[suspect].article |= not aside and all(_words(name).isdisjoint(_REPLIES) for name in names)
+        elif tag not in ("html", "body") and (hints := frozenset(name for name in names if not _words(name).isdisjoint(_ASIDE_NAMES))):
+            outer = self.suspects[suspect]
+            around = outer.around if outer.names <= outer.around else outer.around | outer.names
+            self.suspects.append(_Suspect(suspect, hints, around))
+            suspect = len(self.suspects) - 1
+            aside = aside or suspect in self.excluded
         path, container = above.path, above.container
         if tag in _CONTAINERS:
             path = ">".join([*path.split(">")[-3:], ".".join([tag, *sorted({re.sub(r"\d+", "", name) for name in names})])])
             self.containers.append(_Container(path, container))
             container = len(self.containers) - 1
-        self.stack.append(_Element(tag, path, aside, container))
+        self.stack.append(_Element(tag, path, aside, container, suspect))
 
     def _close(self, tag: str) -> None:
         if tag not in _INLINE:

@@ -29,3 +29,22 @@ def test_articles(spark):
         assert found[i].url == url
         assert text is None or found[i].text == text
     assert main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_names_around_an_article_do_not_exclude_it(spark):
+    text = "The article has several sentences. They go on for a while, longer than all that stands beside them on this page."
+    half = len(text) // 2
+    beside = '<div class="sidebar"><p>Beside it</p></div>'
+    pages = [
+        f'<div class="content has-sidebar"><article><p>{text}</p></article>{beside}</div>',
+        f'<div class="content has-sidebar"><article><p>Short</p></article>{beside}</div>',
+        f'<div class="page no-header"><div class="post"><p>{text}</p></div>{beside}</div>',
+        f'<div class="elementor-widget-container"><p>{text}</p></div>{beside}',
+        f'<div class="post"><div class="text-widget"><p>{text[:half]}</p></div><div class="text-widget"><p>{text[half:]}</p></div></div>{beside}',
+        f'<div class="comments-open"><p>{text}</p></div>',
+        f'<div class="post"><p>Short</p></div><div id="comments"><article class="comment"><p>{text}</p></article></div>',
+    ]
+    rows = [(i, f"http://{i}.example/", HEAD + NAV + page + "</body></html>") for i, page in enumerate(pages)]
+    found = dict(main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).select("page_id", "text").collect())
+    split = f"{text[:half].strip()} {text[half:].strip()}"
+    assert found == {0: text, 1: "Short", 2: text, 3: text, 4: split, 5: text, 6: "Short"}
