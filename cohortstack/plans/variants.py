@@ -130,7 +130,9 @@ def select_panel(study: Study, method: str, clean: DataFrame, samples: DataFrame
         scores = P.polygenic_scores(eff, clean, samp).persist()
         covs = _complete_covariates(table_rows) if table_rows is not None else None
         best = P.best_threshold(scores, covs, COVARIATES).where("best").first()
-        level = best["level"] if best else 1e-5
+        if best is None:
+            raise ValueError("no threshold could be scored, so no panel can be selected")
+        level = best["level"]
         panel = LD.ld_clump(cands, clean, level, level).select("snp")
         return panel.join(a1, "snp")
     raise ValueError(f"unknown selection method {method!r}")
