@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,12 @@ from cohortstack.llm.near_duplicates import near_duplicate_classes
 from cohortstack.llm.packing import pack_documents
 from cohortstack.llm.personal_data import KINDS, personal_data, train_field
 from cohortstack.llm.repeated_passages import without_repeats
+from cohortstack.llm.source_divergence import source_divergence
+from cohortstack.llm.token_counts import token_counts
+from cohortstack.session import checkpoint_dir
+
+#: Setting of a session that names a folder in which token counts are kept for later runs.
+TOKEN_CACHE = "spark.cohortstack.tokenCounts"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -110,3 +117,19 @@ def licence_mentions(spark: SparkSession, folder: str) -> DataFrame:
         F.array_join(F.array_sort(F.array_union(named, quoted)), ",").alias("labels"),
         F.when(F.size("places") > 0, 1.0).otherwise(F.coalesce(F.array_max("covers.share"), F.lit(0.0))).alias("score"),
     )
+
+
+def counted_tokens(spark: SparkSession, folder: str, limit: int = 512) -> DataFrame:
+    """Tokens of every document, and whether they exceed ``limit``.
+
+    Counts are taken from and added to the cache that ``spark.cohortstack.tokenCounts``
+    names. Without that setting the run starts with an empty cache of its own.
+    """
+    cache = spark.conf.get(TOKEN_CACHE, None) or f"{checkpoint_dir(spark)}/token-cache-{uuid.uuid4().hex}"
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return token_counts(_table(spark, folder, "documents"), tokenizer, cache).withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def diverging_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How much the sources of each language differ in their words, and each source's most typical words."""
+    return source_divergence(_table(spark, folder, "documents"))
