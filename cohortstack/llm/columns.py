@@ -33,6 +33,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Bytes of a batch of rows that Spark hands to Python at once; a longer row is a batch of its own.
+BATCH_BYTES = 4 << 20
+
+
+def bound_batches(df: DataFrame) -> None:
+    """Bound the batches that Python tasks of this session receive by bytes, unless the session already does.
+
+    By default only the number of rows is bounded, so the memory of a Python
+    worker would follow the length of the texts.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if df.sparkSession.conf.get(setting, None) is None:
+        df.sparkSession.conf.set(setting, str(BATCH_BYTES))
+
+
 #: Tables with up to so many rows may be broadcast; larger ones are joined by shuffles.
 BROADCAST_ROWS = 500_000
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortstack.llm.columns import by_slices, lists, words
+from cohortstack.llm.columns import bound_batches, by_slices, lists, words
 
 #: Characters of benchmark text that are broadcast at once.
 BLOCK_CHARS = 32_000_000
@@ -133,6 +133,7 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window: int = 10,
     with an occurring window). Null and empty texts have no words; an empty
     benchmark hits nothing; rows of equal item_id count as one item.
     """
+    bound_batches(documents)
     docs = documents.select("doc_id", F.col("text").cast("string").alias("text"))
     items = benchmark.select(
         F.col("item_id").cast("string").alias("item"), F.col("text").cast("string").alias("text")

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from cohortstack.llm.columns import by_slices, slices
+from cohortstack.llm.columns import bound_batches, by_slices, slices
 
 UNDETERMINED = "und"
 
@@ -82,6 +82,7 @@ def train_language_model(
     whole table by a hash of the text; the trigram counts that reach the driver
     are bounded by the languages times the trigrams.
     """
+    bound_batches(documents)
     known = documents.where(F.col(language).isNotNull() & F.col(text).isNotNull())
     rows = known.select(F.col(text).cast("string").alias("text"), F.col(language).cast("string").alias("language"))
     sizes = {row["language"]: row["count"] for row in rows.groupBy("language").count().collect()}

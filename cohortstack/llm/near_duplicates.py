@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortstack.llm.columns import by_slices, lists, mix, perhaps_small, stored, words
+from cohortstack.llm.columns import bound_batches, by_slices, lists, mix, stored, words
 from cohortstack.llm.components import connected_components
 
 #: 26 bands of 5 registers: a pair with similarity 0.8 shares none with a chance of 1 in 30,000.
@@ -200,7 +200,7 @@ def _linked_texts(texts: DataFrame, documents: DataFrame, similarity: float) ->
     contents = F.arrow_udf(lambda column: by_slices(_contents, column), "array<bigint>")
     # Every member of any group is an end of one of these pairs, so the further search finds its contents here.
     bags = stored(
-        documents.withColumnRenamed("doc_id", "id").join(perhaps_small(stored(ends, "ends")), "id", "left_semi").select("id", contents("text").alias("bag")),
+        documents.withColumnRenamed("doc_id", "id").join(stored(ends, "ends"), "id", "left_semi").select("id", contents("text").alias("bag")),
         "contents",
     )
     components = connected_components(_links(pairs, bags, similarity))
@@ -220,6 +220,7 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8) -> Dat
     named by its smallest doc_id. Equal texts, empty ones too, are one class.
     A null text is a class of its own.
     """
+    bound_batches(documents)
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     bands = F.arrow_udf(lambda column: by_slices(_bands, column), "array<bigint>")
     key = F.when(F.col("text").isNotNull(), F.xxhash64("text", F.octet_length("text"))).otherwise(F.xxhash64("doc_id"))

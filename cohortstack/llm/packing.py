@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortstack.llm.columns import slices, stored
+from cohortstack.llm.columns import bound_batches, slices, stored
 from cohortstack.llm.tokens import TextTokenizer
 
 #: Tails are longer than this, grid pieces are multiples of it.
@@ -72,6 +72,7 @@ def tokenised_pieces(
                     columns, names = [*columns, pa.array(raw, pa.binary())], [*names, "ids"]
                 yield pa.record_batch(columns, names)
 
+    bound_batches(documents)
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         cut, _PIECES + (", ids binary" if keep_ids else "")
     )

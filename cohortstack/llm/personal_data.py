@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortstack.llm.columns import by_slices
+from cohortstack.llm.columns import bound_batches, by_slices
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -217,6 +217,7 @@ def label_chances(nodes: Nodes, weights: FieldWeights, tolerance: float = 1e-4)
 
 def train_field(documents: DataFrame, text: str = "text", sample: int = 4000) -> FieldWeights:
     """Learn the potentials from the pattern matches of about ``sample`` documents, spread over the table by a hash."""
+    bound_batches(documents)
     rows = documents.where(F.col(text).isNotNull()).select(F.col(text).cast("string").alias("text"))
     total = rows.count()
     chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1_000_000 * min(1.0, sample / max(1, total)))

@@ -27,6 +27,9 @@ _SEPARATORS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 #: So many counts at most, on average, are compared by one task.
 SHARD_ROWS = 500_000
 
+#: Bytes of text counted together; larger slices leave fewer partial counts to merge.
+_SLICE = 8 << 20
+
 #: Cells of the matrix (terms by sources) that is in memory at once.
 _CELLS = 1 << 20
 
@@ -34,7 +37,7 @@ _CELLS = 1 << 20
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(lang, source, term, n, n_docs) for each slice of texts."""
     for batch in batches:
-        for start, stop in slices(batch.column("text")):
+        for start, stop in slices(batch.column("text"), _SLICE):
             part = batch.slice(start, stop - start)
             split = pc.split_pattern_regex(pc.ascii_lower(part.column("text")), _SEPARATORS)
             terms = pc.list_flatten(split).dictionary_encode()
@@ -98,10 +101,11 @@ def source_divergence(documents: DataFrame, min_docs: int = 10, top: int = 10, s
     """
     texts = documents.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("text", "lang", "source")])
     partial = texts.mapInArrow(_term_counts, "lang string, source string, term string, n long, n_docs long")
-    merged = stored(partial.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs")), "term_counts")
-    kept = merged.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("n_docs").alias("n_docs")).where(F.col("n_docs") >= min_docs)
+    merged = partial.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs"))
+    users = F.collect_list(F.struct("source", "n")).alias("users")  # at most one entry for each source
+    kept = merged.groupBy("lang", "term").agg(users, F.sum("n").alias("lang_n"), F.sum("n_docs").alias("n_docs")).where(F.col("n_docs") >= min_docs)
     kept = stored(kept.drop("n_docs"), "terms")
-    counts = stored(merged.drop("n_docs").join(kept, ["lang", "term"]), "kept_counts")
+    counts = kept.select("lang", "term", "lang_n", F.inline("users"))
 
     langs = kept.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"), F.sum("lang_n").alias("lang_total"))
     totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
@@ -109,10 +113,11 @@ def source_divergence(documents: DataFrame, min_docs: int = 10, top: int = 10, s
     groups = stored(groups.na.fill(0, ["terms", "total", "lang_total"]), "sources")
     shared = counts.join(groups, ["lang", "source"]).withColumn("share", _share("n", "total", "terms"))
 
-    shards = 1 + counts.count() // shard_rows
-    dealt = shared.select("lang", "source", "term", "share", F.pmod(F.xxhash64("term"), F.lit(shards)).alias("shard"))
+    rows = kept.agg(F.sum(F.size("users"))).first()[0] or 0
+    shards = 1 + rows // shard_rows
+    dealt = shared.select("lang", "source", "term", "share", F.pmod(F.xxhash64("term"), F.lit(shards)).cast("long").alias("shard"))
     absent = F.when(F.col("terms") > 0, _share(F.lit(0), "total", "terms")).otherwise(F.lit(1))
-    everywhere = groups.select("lang", "source", absent.alias("absent"), F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
+    everywhere = groups.select("lang", "source", absent.alias("absent"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard"))
     pairs = dealt.groupBy("lang", "shard").cogroup(everywhere.groupBy("lang", "shard")).applyInArrow(_pair_sums, "lang string, source string, item string, value long")
     pairs = pairs.groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
 

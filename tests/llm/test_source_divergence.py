@@ -43,10 +43,13 @@ def test_values_match_plain_arithmetic(spark):
     rows += [("once only", "fr", "a"), (None, "fr", "b"), ("12", "en", "no terms"), ("-the", "en", "z"), ("the " * 50_000, "en", "z"), rows[0], rows[0]]
     table = spark.createDataFrame([(*row, "x", 1) for row in rows], SCHEMA)
     expected = plain_divergence(rows, 10, 4)
-    for shard_rows in (500_000, 5):
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    for shard_rows, joined in ((500_000, "true"), (5, "false")):  # with and without several partitions
+        spark.conf.set(coalesce, joined)
         got = source_divergence(table, top=4, shard_rows=shard_rows).collect()
         assert len(got) == len(expected)
         assert {tuple(row) for row in got} == expected
+    spark.conf.unset(coalesce)
 
 
 def test_no_rows(spark):
