@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from cohortstack.session import checkpoint_dir
 
 #: Bytes of text handled at once.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
@@ -34,7 +34,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 #: Bytes of a batch of rows that Spark hands to Python at once; a longer row is a batch of its own.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 
 
 def bound_batches(df: DataFrame) -> None:

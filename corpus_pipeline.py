@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortstack.llm.columns import perhaps_small, stored
+from cohortstack.llm.columns import stored
 from cohortstack.llm.contamination import benchmark_hits
 from cohortstack.llm.language import UNDETERMINED, has_letter, predicted_language, train_language_model
 from cohortstack.llm.near_duplicates import near_duplicate_classes
@@ -31,14 +31,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each class of near duplicates."""
     others = stored(near_duplicate_classes(docs).where("doc_id <> class_id").select("doc_id"), "duplicates")
-    return docs.join(perhaps_small(others), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold ten words in a row of a benchmark text."""
     hits = benchmark_hits(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
     affected = stored(hits.where(F.size("items") > 0).select("doc_id"), "contaminated")
-    return docs.join(perhaps_small(affected), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(affected, "doc_id", "left_anti").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
