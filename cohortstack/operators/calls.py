@@ -30,6 +30,15 @@ def quarantine_reason(calls: DataFrame, samples: DataFrame, variants: DataFrame)
     return tagged.withColumn("reason", reason).drop("_sample_ok", "_snp_ok").select(*calls.columns, "reason")
 
 
+def valid_calls(calls: DataFrame, samples: DataFrame, variants: DataFrame) -> DataFrame:
+    """Calls of known samples and variants with a dosage in range, repeats included."""
+    return (
+        calls.where(F.col("dosage").isNull() | F.col("dosage").between(0, 2))
+        .join(samples.select(*SAMPLE_KEY).distinct(), SAMPLE_KEY, "left_semi")
+        .join(variants.select("snp").distinct(), "snp", "left_semi")
+    )
+
+
 def clean_calls(calls: DataFrame, samples: DataFrame, variants: DataFrame) -> DataFrame:
     """One clean call per enrolment and variant.
 
@@ -37,14 +46,7 @@ def clean_calls(calls: DataFrame, samples: DataFrame, variants: DataFrame) -> Da
     Repeated loads collapse; a key whose rows disagree (null counts as a value)
     gets a null dosage and ``conflicted``; gc_score is the largest.
     """
-    known_samples = samples.select(*SAMPLE_KEY).distinct()
-    known_snps = variants.select("snp").distinct()
-    valid = (
-        calls.where(F.col("dosage").isNull() | F.col("dosage").between(0, 2))
-        .join(known_samples, SAMPLE_KEY, "left_semi")
-        .join(known_snps, "snp", "left_semi")
-    )
-    agg = valid.groupBy(*CALL_KEY).agg(
+    agg = valid_calls(calls, samples, variants).groupBy(*CALL_KEY).agg(
         F.min("dosage").alias("_lo"),
         F.max("dosage").alias("_hi"),
         F.count("dosage").alias("_called"),

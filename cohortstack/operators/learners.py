@@ -92,7 +92,7 @@ class SparkFitted(Fitted):
 
     def probability(self, df: DataFrame) -> DataFrame:
         scored = self.model.transform(_with_x(df, self.features))
-        p = vector_to_array(F.col("_prob"))[1]
+        p = F.coalesce(F.get(vector_to_array(F.col("_prob")), 1), F.lit(0.0))  # no second class if all rows are controls
         return scored.withColumn("probability", p.cast("double")).drop("_x", "_vec", "_prob", "_raw", "_pred")
 
     def save(self, path: str) -> None:
@@ -357,12 +357,17 @@ def newton_linear(data: DataFrame, d: int, kind: str, problems: Sequence[tuple],
     objective at every candidate step length and the derivatives at the full
     step, so only a shortened step needs a second pass.
     """
-    sizes = {r["_fold"]: r["count"] for r in data.groupBy("_fold").count().collect()}
+    counts = {(r["_fold"], r["_y"]): r["count"] for r in data.groupBy("_fold", "_y").count().collect()}
     left_out = [fold for fold, _ in problems]
-    n = [max(1, sum(size for fold, size in sizes.items() if fold != out)) for out in left_out]
+    cases, controls = ([sum(n for (fold, y), n in counts.items() if fold != out and y == label) for out in left_out] for label in (1, 0))
+    n = [max(1, a + b) for a, b in zip(cases, controls)]
     pen = [np.append(0.0, np.full(d, ridge(rows))) for (_, ridge), rows in zip(problems, n)]
     weights = [np.zeros(d + 1) for _ in problems]
     k = len(STEPS)
+    # Without both classes there is no optimum to find: the model always predicts the one there is.
+    certain = [j for j in range(len(problems)) if not (cases[j] and controls[j])]
+    for j in certain:
+        weights[j][0] = (1.0 if kind == "modified_huber" else 40.0) * (1 if cases[j] else -1)
 
     def measure(moves: dict) -> dict:
         def partial(pdf):
@@ -386,7 +391,7 @@ def newton_linear(data: DataFrame, d: int, kind: str, problems: Sequence[tuple],
         return {int(j): v for j, v in sums.items()}
 
     still = np.zeros(d + 1)
-    seen = measure({j: (w, still) for j, w in enumerate(weights)})
+    seen = measure({j: (w, still) for j, w in enumerate(weights) if j not in certain})
     for _ in range(max_iter):
         moves = {}
         for j, v in seen.items():

@@ -31,14 +31,16 @@ def panel_columns(panel: DataFrame) -> list[tuple[str, str]]:
     return [(r["snp"], f"{r['snp']}_{r['counted_allele']}") for r in rows]
 
 
-def recode_additive(clean: DataFrame, panel: DataFrame, variants: DataFrame | None = None) -> tuple[DataFrame, list[str]]:
+def recode_additive(clean: DataFrame, panel: DataFrame, variants: DataFrame | None = None,
+                    samples: DataFrame | None = None) -> tuple[DataFrame, list[str]]:
     """Wide allele counts: one row per (cohort, fid, iid), one tinyint column per panel variant.
 
-    Every sample with a clean call has a row. Calls count the variant's a1; a
+    Every sample with a clean call has a row; ``samples`` may name them, which
+    spares de-duplicating all calls to find them. Calls count the variant's a1; a
     panel that counts a2 gets 2 - dosage. Absent, missing and conflicted calls
     are null. Returns the frame and its panel column names in order.
     """
-    samples = clean.select(*SAMPLE_KEY).distinct()
+    samples = (clean if samples is None else samples).select(*SAMPLE_KEY).distinct()
     cols = panel_columns(panel)
     names = [name for _, name in cols]
     p = panel.select("snp", "counted_allele").distinct()
@@ -60,11 +62,11 @@ def recode_additive(clean: DataFrame, panel: DataFrame, variants: DataFrame | No
     return samples.join(wide, list(SAMPLE_KEY), "left").select(*SAMPLE_KEY, *[F.col(f"`{n}`").cast("tinyint").alias(n) for n in names]), names
 
 
-def build_ml_table(labelled: DataFrame, wide: DataFrame, panel_names: Sequence[str]) -> DataFrame:
-    """Inner join of labelled samples and panel dosages on (cohort, fid, iid)."""
+def build_ml_table(labelled: DataFrame, wide: DataFrame, panel_names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Inner join of labelled samples and panel dosages on (cohort, fid, iid); ``keep`` names further columns in front."""
     j = labelled.join(wide, list(SAMPLE_KEY), "inner")
     return j.select(
-        "id", "cohort", "pheno", "age", "sex", *[f"pc{i}" for i in range(1, 11)], *[F.col(f"`{n}`") for n in panel_names]
+        *keep, "id", "cohort", "pheno", "age", "sex", *[f"pc{i}" for i in range(1, 11)], *[F.col(f"`{n}`") for n in panel_names]
     )
 
 

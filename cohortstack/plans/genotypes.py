@@ -19,6 +19,11 @@ def study_clean_calls(study: Study) -> DataFrame:
     return K.clean_calls(study.calls, study.samples, study.variants)
 
 
+def genotyped_people(study: Study) -> DataFrame:
+    """(cohort, fid, iid) of every enrolment with a clean call, found without de-duplicating the calls."""
+    return K.valid_calls(study.calls, study.samples, study.variants).select("cohort", "fid", "iid").distinct()
+
+
 def ingest_calls(spark: SparkSession, root: str) -> DataFrame:
     """One clean call per enrolment and variant (rows of unknown samples or variants left out)."""
     return study_clean_calls(Study.load(spark, root))

@@ -16,7 +16,7 @@ from cohortstack.operators import mltable as ML
 from cohortstack.operators.cohort import align_columns as align
 from cohortstack.operators.cohort import union_by_name
 from cohortstack.operators.splits import holdout_split
-from cohortstack.plans.genotypes import study_clean_calls
+from cohortstack.plans.genotypes import genotyped_people, study_clean_calls
 from cohortstack.plans.prep import labelled_samples
 from cohortstack.sources import sinks
 from cohortstack.sources.tables import Study
@@ -42,20 +42,22 @@ class MLTable:
         return ["age", "sex", *[f"pc{i}" for i in range(1, 11)], *self.panel]
 
 
-def study_ml_table(study: Study, role: str = "discovery", panel: DataFrame | None = None, clean: DataFrame | None = None) -> MLTable:
-    """ML table of the cohorts with ``role`` (discovery or external) over a panel."""
+def study_ml_table(study: Study, role: str = "discovery", panel: DataFrame | None = None, clean: DataFrame | None = None,
+                   keep: tuple[str, ...] = ()) -> MLTable:
+    """ML table of the cohorts with ``role`` (discovery or external) over a panel; ``keep`` as in ``build_ml_table``."""
     panel = (default_panel(study) if panel is None else panel).persist()
     clean = study_clean_calls(study) if clean is None else clean
     cohorts = study.cohorts.where(F.col("role") == role).select("cohort")
     lab = labelled_samples(study).join(cohorts, "cohort", "left_semi")
-    wide, names = ML.recode_additive(clean.join(cohorts, "cohort", "left_semi"), panel, study.variants)
-    return MLTable(ML.build_ml_table(lab, wide, names), tuple(names))
+    wide, names = ML.recode_additive(clean.join(cohorts, "cohort", "left_semi"), panel, study.variants,
+                                     genotyped_people(study).join(cohorts, "cohort", "left_semi"))
+    return MLTable(ML.build_ml_table(lab, wide, names, keep), tuple(names))
 
 
 def recode_additive(spark: SparkSession, root: str) -> DataFrame:
     """Panel calls of every cohort pivoted to one allele-count column per panel variant."""
     st = Study.load(spark, root)
-    wide, _ = ML.recode_additive(study_clean_calls(st), default_panel(st), st.variants)
+    wide, _ = ML.recode_additive(study_clean_calls(st), default_panel(st), st.variants, genotyped_people(st))
     return wide
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cohortstack.operators import metrics as M
 from cohortstack.operators import selection as SEL
 from cohortstack.operators import stacking as K
-from cohortstack.operators.mltable import nonnull_columns_by_cohort
+from cohortstack.operators.mltable import missing_as_null, nonnull_columns_by_cohort
 from cohortstack.operators.splits import balanced_holdout, holdout_split, shard_rows
 from cohortstack.plans.mltable import munged_table, study_ml_table
 from cohortstack.sources import sinks
@@ -172,7 +172,7 @@ def single_source_experiment(spark: SparkSession, root: str, seeds=tuple(SEEDS),
 
 
 def group_experts(rows: DataFrame, feats: list[str], group: str, seed: int, max_tune: int,
-                  min_rows: int = 40, algorithms=tuple(EXPERTS), raw: DataFrame | None = None, panel=(),
+                  min_rows: int = 10, algorithms=tuple(EXPERTS), raw: DataFrame | None = None,
                   labelled: DataFrame | None = None, keep_meta: bool = True):
     """One expert per group value (cohort or shard), fitted concurrently.
 
@@ -190,15 +190,14 @@ def group_experts(rows: DataFrame, feats: list[str], group: str, seed: int, max_
     present = None
     if raw is not None:
         present = {}
-        for r in nonnull_columns_by_cohort(raw, list(panel)).collect():
+        for r in nonnull_columns_by_cohort(raw, feats).collect():
             present.setdefault(r["cohort"], set()).add(r["column"])
 
     def one(g):
         part = rows.where(F.col(group) == g)
         ex, meta = _split(part, seed, stage=f"group:{g}") if keep_meta else (part, None)
         ex = ex.persist()
-        panel_set = set(panel)
-        gf = [c for c in feats if present is None or c not in panel_set or c in present.get(g, set())]
+        gf = [c for c in feats if present is None or c in present.get(g, set())]
         e = K.fit_expert(ex, gf, list(algorithms), seed, max_tune, name=str(g))
         return g, e, meta
 
@@ -207,12 +206,12 @@ def group_experts(rows: DataFrame, feats: list[str], group: str, seed: int, max_
 
 
 def fit_cohort_experts(spark: SparkSession, root: str, seed: int = 42, max_tune: int = 10, path: str | None = None) -> DataFrame:
-    """One expert per discovery cohort with at least 40 labelled rows, each saved with its columns."""
+    """One expert per discovery cohort with at least 10 munged rows, each saved with its columns."""
     st = Study.load(spark, root)
     df, feats = munged_table(st)
     t = study_ml_table(st)
     train = df.where(F.col("role") == "train").drop("role").persist()
-    res = group_experts(train, feats, "cohort", seed, max_tune, raw=t.df, panel=t.panel, labelled=df)
+    res = group_experts(train, feats, "cohort", seed, max_tune, raw=missing_as_null(t.df, t.features), labelled=df)
     folder = path or sinks.scratch_path(spark, "cohort-experts")
     for g, e, _ in res:
         e.model.save(f"{folder}/{g}")
@@ -227,7 +226,7 @@ def _multi_metaset(spark, root, seed, max_tune, private: bool):
     df, feats = munged_table(st)
     t = study_ml_table(st)
     train = df.where(F.col("role") == "train").drop("role").persist()
-    res = group_experts(train, feats, "cohort", seed, max_tune, raw=t.df, panel=t.panel, labelled=df)
+    res = group_experts(train, feats, "cohort", seed, max_tune, raw=missing_as_null(t.df, t.features), labelled=df)
     experts = [e for _, e, _ in res]
     if not res:
         return spark.createDataFrame([], "cohort string, id string, pheno int")

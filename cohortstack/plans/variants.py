@@ -14,8 +14,8 @@ from cohortstack.operators import mltable as ML
 from cohortstack.operators import prs as P
 from cohortstack.operators import stacking as STK
 from cohortstack.operators.splits import holdout_split
-from cohortstack.plans.genotypes import study_clean_calls
-from cohortstack.plans.mltable import MLTable, study_ml_table
+from cohortstack.plans.genotypes import genotyped_people, study_clean_calls
+from cohortstack.plans.mltable import study_ml_table
 from cohortstack.plans.prep import labelled_samples
 from cohortstack.session import cut_lineage
 from cohortstack.sources import sinks
@@ -63,10 +63,10 @@ def ld_clump(spark: SparkSession, root: str, p1: float = 1e-5, p2: float = 1e-5,
     return LD.ld_clump(clump_candidates(st), discovery_calls(st), p1, p2, window, r2)
 
 
-def score_samples(study: Study, table: MLTable) -> DataFrame:
-    """(cohort, fid, iid, id) of the ML-table rows."""
-    lab = labelled_samples(study).select("cohort", "fid", "iid", "id")
-    return lab.join(table.df.select("cohort", "id"), ["cohort", "id"], "left_semi")
+def people_to_score(study: Study) -> DataFrame:
+    """Labelled discovery samples with a clean call: key, id, label and covariates."""
+    discovery = study.cohorts.where(F.col("role") == "discovery").select("cohort")
+    return labelled_samples(study).join(discovery, "cohort", "left_semi").join(genotyped_people(study), ["cohort", "fid", "iid"], "left_semi")
 
 
 def _effects(study: Study) -> DataFrame:
@@ -77,8 +77,8 @@ def _effects(study: Study) -> DataFrame:
 def polygenic_scores(spark: SparkSession, root: str) -> DataFrame:
     """Standardised polygenic scores of the ML-table samples at 69 p-value thresholds."""
     st = Study.load(spark, root)
-    t = study_ml_table(st)
-    return P.polygenic_scores(_effects(st), study_clean_calls(st), score_samples(st, t))
+    scores = P.polygenic_scores(_effects(st), study_clean_calls(st), people_to_score(st))
+    return scores.select("cohort", "id", "level", "variants", "score")
 
 
 def _complete_covariates(df: DataFrame) -> DataFrame:
@@ -92,22 +92,21 @@ def _complete_covariates(df: DataFrame) -> DataFrame:
 def best_prs_threshold(spark: SparkSession, root: str) -> DataFrame:
     """Per threshold, Nagelkerke R^2 the score adds to covariates; the best level flagged."""
     st = Study.load(spark, root)
-    t = study_ml_table(st)
-    scores = P.polygenic_scores(_effects(st), study_clean_calls(st), score_samples(st, t)).persist()
-    return P.best_threshold(scores, _complete_covariates(t.df), COVARIATES)
+    people = people_to_score(st).persist()
+    scores = P.polygenic_scores(_effects(st), study_clean_calls(st), people).persist()
+    return P.best_threshold(scores, _complete_covariates(people), COVARIATES)
 
 
 def prs_permutation_pvalue(spark: SparkSession, root: str, permutations: int = 10_000, seed: int = 42) -> DataFrame:
     """Empirical p-value of the best threshold's added R^2 under label permutation."""
     st = Study.load(spark, root)
-    t = study_ml_table(st)
-    scores = P.polygenic_scores(_effects(st), study_clean_calls(st), score_samples(st, t)).persist()
-    return P.permutation_pvalue(scores, _complete_covariates(t.df), COVARIATES, permutations, seed)
+    people = people_to_score(st).persist()
+    scores = P.polygenic_scores(_effects(st), study_clean_calls(st), people).persist()
+    return P.permutation_pvalue(scores, _complete_covariates(people), COVARIATES, permutations, seed)
 
 
-def select_panel(study: Study, method: str, clean: DataFrame, samples: DataFrame | None = None,
-                 table_rows: DataFrame | None = None) -> DataFrame:
-    """Panel (snp, counted_allele) by PRUNE or PRSICE over the given clean calls.
+def select_panel(study: Study, method: str, clean: DataFrame, people: DataFrame) -> DataFrame:
+    """Panel (snp, counted_allele) by PRUNE or PRSICE over the given clean calls and labelled ``people``.
 
     PRSICE: clumping at p = 1 gives index variants; scores over them pick the
     best threshold L; the panel is the clump indexes at p1 = p2 = L.
@@ -126,10 +125,8 @@ def select_panel(study: Study, method: str, clean: DataFrame, samples: DataFrame
         cands = clump_candidates(study)
         index = LD.ld_clump(cands, clean, 1.0, 1.0).select("snp")
         eff = _effects(study).join(index, "snp", "left_semi")
-        samp = samples if samples is not None else clean.select("cohort", "fid", "iid").distinct()
-        scores = P.polygenic_scores(eff, clean, samp).persist()
-        covs = _complete_covariates(table_rows) if table_rows is not None else None
-        best = P.best_threshold(scores, covs, COVARIATES).where("best").first()
+        scores = P.polygenic_scores(eff, clean, people).persist()
+        best = P.best_threshold(scores, _complete_covariates(people), COVARIATES).where("best").first()
         if best is None:
             raise ValueError("no threshold could be scored, so no panel can be selected")
         level = best["level"]
@@ -142,8 +139,7 @@ def select_variants(spark: SparkSession, root: str, method: str = "PRSICE") -> D
     """Variant panel with counted alleles by PRUNE or PRSICE over the discovery cohorts."""
     st = Study.load(spark, root)
     clean = discovery_calls(st)
-    t = study_ml_table(st)
-    panel = select_panel(st, method, clean, score_samples(st, t), t.df)
+    panel = select_panel(st, method, clean, people_to_score(st).persist())
     return panel.select(F.lit(method).alias("method"), "snp", "counted_allele")
 
 
@@ -158,14 +154,14 @@ def prepared_tables(study: Study, method: str = "PRSICE", test_size: float = 0.2
     if first is None:
         first = disc_lab.groupBy("cohort").count().orderBy(F.col("count").desc(), "cohort").first()["cohort"]
     roles = holdout_split(disc_lab.select("cohort", "id", "fid", "iid"), test_size, seed, per_cohort=True)
-    first_train = roles.where((F.col("cohort") == first) & (F.col("role") == "train")).select("cohort", "fid", "iid", "id")
-    first_calls = clean.join(first_train.select("cohort", "fid", "iid"), ["cohort", "fid", "iid"], "left_semi")
-    first_rows = lab.join(first_train.select("cohort", "id"), ["cohort", "id"], "left_semi")
+    key = ["cohort", "fid", "iid"]
+    first_train = roles.where((F.col("cohort") == first) & (F.col("role") == "train")).select(*key)
     if panel is None:
-        panel = select_panel(study, method, first_calls, first_train, first_rows).persist()
-    d = study_ml_table(study, "discovery", panel, clean)
+        people = people_to_score(study).join(first_train, key, "left_semi").persist()
+        panel = select_panel(study, method, clean.join(first_train, key, "left_semi"), people).persist()
+    d = study_ml_table(study, "discovery", panel, clean, ("fid", "iid"))
     e = study_ml_table(study, "external", panel, clean)
-    dr = d.df.join(roles.select("cohort", "id", "role").dropDuplicates(["cohort", "id"]), ["cohort", "id"], "inner")
+    dr = d.df.join(roles.select(*key, "role"), key).drop("fid", "iid")
     er = e.df.withColumn("role", F.lit("external"))
     both = dr.unionByName(er)
     cols = ["cohort", "id", "role", "pheno", "age", "sex", *[f"pc{i}" for i in range(1, 11)], *d.panel]

@@ -14,4 +14,4 @@ def test_no_scored_threshold_is_an_error(spark, monkeypatch):
         monkeypatch.setattr(variants, name, MagicMock())
     variants.P.best_threshold.return_value.where.return_value.first.return_value = None
     with pytest.raises(ValueError, match="no threshold could be scored"):
-        variants.select_panel(MagicMock(), "PRSICE", MagicMock())
+        variants.select_panel(MagicMock(), "PRSICE", MagicMock(), MagicMock())
