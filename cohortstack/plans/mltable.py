@@ -7,6 +7,7 @@ The default panel is every matched variant whose association p-value is at most
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -158,7 +159,16 @@ def export_delimited(spark: SparkSession, root: str, folder: str | None = None)
     return spark.createDataFrame(counts, "kind string, rows bigint, columns int")
 
 
-def munged_table(study: Study, test_size: float = 0.3, seed: int = 42) -> tuple[DataFrame, list[str]]:
+class Munged(NamedTuple):
+    """A model-ready table, its features in order, and what new rows need to be made alike."""
+
+    df: DataFrame
+    features: list[str]
+    scaling: ML.Scaling
+    panel: list[tuple[str, str]]
+
+
+def munged(study: Study, test_size: float = 0.3, seed: int = 42) -> Munged:
     """Discovery ML table with train/test roles, median-imputed and z-scored by train statistics."""
     t = study_ml_table(study)
     # Roles are assigned on the table itself: flattened IDs can collide within a
@@ -166,8 +176,14 @@ def munged_table(study: Study, test_size: float = 0.3, seed: int = 42) -> tuple[
     df = holdout_split(t.df, test_size, seed)
     feats = t.features
     scaling = ML.fit_scaling(df.where(F.col("role") == "train"), feats)
-    out = scaling.apply(df)
-    return out.select("cohort", "id", "role", "pheno", *[F.col(f"`{c}`") for c in feats]), feats
+    out = scaling.apply(df).select("cohort", "id", "role", "pheno", *[F.col(f"`{c}`") for c in feats])
+    return Munged(out, feats, scaling, [tuple(name.rsplit("_", 1)) for name in t.panel])
+
+
+def munged_table(study: Study, test_size: float = 0.3, seed: int = 42) -> tuple[DataFrame, list[str]]:
+    """The table and features of ``munged``."""
+    found = munged(study, test_size, seed)
+    return found.df, found.features
 
 
 def munge(spark: SparkSession, root: str) -> DataFrame:

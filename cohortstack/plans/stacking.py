@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from cohortstack.operators import metrics as M
 from cohortstack.operators import selection as SEL
 from cohortstack.operators import stacking as K
-from cohortstack.operators.mltable import missing_as_null, nonnull_columns_by_cohort
+from cohortstack.operators.cohort import consistent_covariates, sample_id
+from cohortstack.operators.mltable import missing_as_null, nonnull_columns_by_cohort, recode_additive
 from cohortstack.operators.splits import balanced_holdout, holdout_split, shard_rows
-from cohortstack.plans.mltable import munged_table, study_ml_table
+from cohortstack.plans.genotypes import genotyped_people, study_clean_calls
+from cohortstack.plans.mltable import munged, munged_table, study_ml_table
 from cohortstack.sources import sinks
 from cohortstack.sources.tables import Study
 
@@ -99,20 +101,60 @@ def single_source_metaset(spark: SparkSession, root: str, seed: int = 42, max_tu
     return K.meta_set(meta_rows, fitted, feats)
 
 
+def fit_stack(study: Study, seed: int = 42, max_tune: int = 10, algorithms=tuple(EXPERTS)) -> K.Stack:
+    """Experts per algorithm and a meta-learner over their meta-set, with all that scoring new people needs."""
+    table = munged(study)
+    feats = table.features
+    expert_rows, meta_rows = _split(table.df.where(F.col("role") == "train").drop("role"), seed, stage="experts")
+    fitted = K.fit_algorithm_experts(expert_rows.persist(), feats, list(algorithms), seed, max_tune)
+    metaset = K.meta_set(meta_rows.persist(), fitted, feats).persist()
+    meta = K.fit_meta(metaset, [f"pred_{e.name}" for e in fitted] + feats, list(algorithms), seed, max_tune)
+    return K.Stack(fitted, meta, feats, table.panel, table.scaling)
+
+
 def fit_meta_expert(spark: SparkSession, root: str, seed: int = 42, max_tune: int = 10, path: str | None = None) -> DataFrame:
     """Level 2 on the single-source meta-set; the whole stack is saved as one model."""
-    expert_rows, meta_rows, feats = expert_and_meta_rows(spark, root, seed)
-    fitted = K.fit_algorithm_experts(expert_rows, feats, EXPERTS, seed, max_tune)
-    metaset = K.meta_set(meta_rows, fitted, feats).persist()
-    meta_feats = [f"pred_{e.name}" for e in fitted] + list(feats)
-    meta = K.fit_meta(metaset, meta_feats, EXPERTS, seed, max_tune)
-    K.Stack(fitted, meta, list(feats)).save(path or sinks.scratch_path(spark, "stack"))
+    stack = fit_stack(Study.load(spark, root), seed, max_tune)
+    stack.save(path or sinks.scratch_path(spark, "stack"))
+    meta = stack.meta
     return spark.createDataFrame(
         [(meta.algorithm, meta.trained_mean, meta.tuned_mean, meta.used)],
         "algorithm string, trained_mean double, tuned_mean double, used string",
     )
 
 
+def predict_people(study: Study, stack: K.Stack, role: str = "external") -> DataFrame:
+    """Predictions for every genotyped person of the cohorts with ``role``, whether or not a label is known.
+
+    One row per (cohort, fid, iid) with covariates and a clean call. Covariate
+    rows that differ in the label only count once; people whose other
+    covariates contradict each other are left out.
+    """
+    cohorts = study.cohorts.where(F.col("role") == role).select("cohort")
+    key = ["cohort", "fid", "iid"]
+    covariates = consistent_covariates(study.covariates.drop("disease").join(cohorts, "cohort", "left_semi"))
+    people = covariates.join(genotyped_people(study), key, "left_semi").withColumn("id", sample_id(F.col("fid"), F.col("iid")))
+    panel = study.cohorts.sparkSession.createDataFrame(stack.panel, "snp string, counted_allele string")
+    calls = study_clean_calls(study).join(cohorts, "cohort", "left_semi")
+    wide, _ = recode_additive(calls, panel, study.variants, people)
+    return stack.score(people.join(wide, key)).select(*key, "id", "probability", "predicted")
+
+
+def score_new_cohorts(spark: SparkSession, root: str, stack_path: str | None = None, path: str | None = None,
+                      max_tune: int = 10) -> DataFrame:
+    """Reopen a saved stack and write its predictions for the people of the external cohorts.
+
+    Without ``stack_path`` a stack is first trained on the discovery cohorts and saved.
+    """
+    study = Study.load(spark, root)
+    if stack_path is None:
+        stack_path = sinks.scratch_path(spark, "stack")
+        fit_stack(study, max_tune=max_tune).save(stack_path)
+    path = path or sinks.scratch_path(spark, "predictions")
+    predict_people(study, K.load_stack(spark, stack_path)).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def _single_source_repeat(df, feats, test, rest, seed, max_tune):
     expert_rows, meta_rows = _split(rest, seed, stage="experts")
     expert_rows = expert_rows.persist()
