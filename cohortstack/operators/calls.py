@@ -73,20 +73,31 @@ def extract_variants(calls: DataFrame, panel: DataFrame) -> DataFrame:
 
 
 def allele_frequencies(clean: DataFrame) -> DataFrame:
-    """Per snp: a1 frequency (mean dosage / 2), minor-allele frequency and non-null calls."""
-    agg = clean.groupBy("snp").agg(F.avg("dosage").alias("_mean"), F.count("dosage").alias("called"))
+    """Per snp: a1 frequency (mean dosage / 2), minor-allele frequency and non-null calls.
+
+    ``maf_rank`` is the minor-allele frequency in units of 10^-18, rounded down: a
+    whole number that is equal for equal fractions, unlike 0.3 and 1 - 0.7.
+    """
+    agg = clean.groupBy("snp").agg(F.avg("dosage").alias("_mean"), F.count("dosage").alias("called"), F.sum("dosage").alias("_a1"))
+    minor = F.least(F.col("_a1"), 2 * F.col("called") - F.col("_a1")).cast("decimal(19,0)") * F.lit(10**18).cast("decimal(19,0)")
     f = F.col("_mean") / 2.0
     return agg.where(F.col("called") > 0).select(
-        "snp", f.alias("a1_freq"), F.least(f, 1.0 - f).alias("maf"), F.col("called").cast("long")
+        "snp", f.alias("a1_freq"), F.least(f, 1.0 - f).alias("maf"), F.col("called").cast("long"),
+        F.call_function("div", minor, (2 * F.col("called")).cast("decimal(19,0)")).alias("maf_rank"),
     )
 
 
 def variant_qc(clean: DataFrame, variants: DataFrame, maf: float = 0.01, chromosomes: Sequence[str] | None = None) -> DataFrame:
     """Variants with observed minor-allele frequency >= ``maf`` on the chosen chromosomes."""
+    return ranked_variants(clean, variants, maf, chromosomes).drop("maf_rank")
+
+
+def ranked_variants(clean: DataFrame, variants: DataFrame, maf: float = 0.01, chromosomes: Sequence[str] | None = None) -> DataFrame:
+    """The rows of ``variant_qc`` with ``maf_rank``, by which equal frequencies tie."""
     v = variants if chromosomes is None else variants.where(F.col("chrom").isin(list(chromosomes)))
     freqs = allele_frequencies(clean).where(F.col("maf") >= F.lit(float(maf)))
     return v.join(freqs, "snp", "inner").select(
-        "snp", "chrom", F.col("pos").cast("long"), "a1", "a2", "a1_freq", "maf", "called"
+        "snp", "chrom", F.col("pos").cast("long"), "a1", "a2", "a1_freq", "maf", "called", "maf_rank"
     )
 
 

@@ -50,7 +50,8 @@ def harmonize_alleles(stats: DataFrame, variants: DataFrame) -> DataFrame:
     """
     norm = normalize_summary_stats(stats)
     uses = variants.groupBy("snp").agg(F.count(F.lit(1)).alias("_uses"))
-    v = variants.join(uses, "snp").select("snp", "chrom", F.col("pos").cast("long"), "a1", "a2", "_uses")
+    # A repeated row counts as a further use of its identifier, but gives no further results.
+    v = variants.join(uses, "snp").select("snp", "chrom", F.col("pos").cast("long"), "a1", "a2", "_uses").distinct()
     j = norm.join(v, "snp", "inner")
     e, o, a1, a2 = F.col("effect_allele"), F.col("other_allele"), F.col("a1"), F.col("a2")
     pair = F.array_sort(F.array(a1, a2))

@@ -40,7 +40,7 @@ def ld_pairs(spark: SparkSession, root: str, window: int = 250_000, min_r2: floa
 
 
 def prune_candidates(study: Study, clean: DataFrame, maf: float = 0.01) -> DataFrame:
-    qc = K.variant_qc(clean, study.variants, maf)
+    qc = K.ranked_variants(clean, study.variants, maf)
     return qc.join(K.unique_variants(study.variants).select("snp"), "snp", "left_semi")
 
 
@@ -138,6 +138,9 @@ def select_panel(study: Study, method: str, clean: DataFrame, people: DataFrame)
 def select_variants(spark: SparkSession, root: str, method: str = "PRSICE") -> DataFrame:
     """Variant panel with counted alleles by PRUNE or PRSICE over the discovery cohorts."""
     st = Study.load(spark, root)
+    if method == "PRUNE":
+        a1 = K.unique_variants(st.variants).select("snp", F.col("a1").alias("counted_allele"))
+        return ld_prune(spark, root).join(a1, "snp").select(F.lit(method).alias("method"), "snp", "counted_allele")
     clean = discovery_calls(st)
     panel = select_panel(st, method, clean, people_to_score(st).persist())
     return panel.select(F.lit(method).alias("method"), "snp", "counted_allele")
@@ -229,12 +232,43 @@ def cross_cohort_study(spark: SparkSession, root: str, mode: str = "1SmE", metho
     return report.select("cohort", "n", "auc", "balanced_accuracy", "kappa", "log_loss")
 
 
+def _shrunken(study: Study, clean: DataFrame, heritability: float) -> DataFrame:
+    from cohortstack.operators.shrink import shrink_effects as shrink
+
+    h = G.kept(G.harmonize_alleles(study.gwas_stats, study.variants))
+    norm = G.normalize_summary_stats(study.gwas_stats).groupBy("snp").agg(F.max("n").alias("n"))
+    # Of several rows for one variant, the most significant counts.
+    one = h.join(norm, "snp").groupBy("snp").agg(F.min(F.struct(F.coalesce("p", F.lit(2.0)), "se", "beta_a1", "chrom", "pos", "n")).alias("row"))
+    return shrink(one.select("snp", *[f"row.{c}" for c in ("chrom", "pos", "beta_a1", "se", "n")]), clean, heritability)
+
+
 def shrink_effects(spark: SparkSession, root: str, heritability: float = 0.5) -> DataFrame:
     """LD-aware ridge re-estimate of matched association effects per 1 Mb block (discovery samples)."""
-    from cohortstack.operators.shrink import shrink_effects as shrink
+    st = Study.load(spark, root)
+    return _shrunken(st, discovery_calls(st), heritability)
+
 
+def select_variants_shrunken(spark: SparkSession, root: str, cutoff: float = 1.0, heritability: float = 0.5,
+                             window: int = 10_000, r2: float = 0.1, path: str | None = None) -> DataFrame:
+    """Panel by shrunken effects: keep variants whose effect holds its sign and is strong after
+    shrinking (in standard errors), then prune linked ones. The panel is written."""
     st = Study.load(spark, root)
-    h = G.kept(G.harmonize_alleles(st.gwas_stats, st.variants))
-    norm = G.normalize_summary_stats(st.gwas_stats).groupBy("snp").agg(F.max("n").alias("n"))
-    eff = h.join(norm, "snp").dropDuplicates(["snp"]).select("snp", "chrom", "pos", "beta_a1", "se", "n")
-    return shrink(eff, discovery_calls(st), heritability)
+    clean = cut_lineage(discovery_calls(st))
+    effects = cut_lineage(_shrunken(st, clean, heritability))
+    strong = G.filter_concordant(effects.withColumn("strength", F.col("beta_shrunk") / F.col("se")), "beta_a1", "strength", cutoff)
+    candidates = strong.select("snp", "chrom", "pos").join(K.allele_frequencies(clean), "snp")
+    kept = LD.ld_prune(candidates, clean.join(candidates, "snp", "left_semi"), window, r2).select("snp")
+    a1 = st.variants.select("snp", F.col("a1").alias("counted_allele")).distinct()
+    panel = effects.join(kept, "snp", "left_semi").join(a1, "snp").select("snp", "counted_allele", F.col("beta_a1").alias("raw"), F.col("beta_shrunk").alias("shrunken"))
+    path = path or sinks.scratch_path(spark, "shrunken-panel")
+    panel.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def select_variants_prune_panel(spark: SparkSession, root: str) -> DataFrame:
+    """Per chromosome, how many variants enter linkage pruning and how many are kept."""
+    st = Study.load(spark, root)
+    clean = study_clean_calls(st)
+    candidates = cut_lineage(prune_candidates(st, clean))
+    kept = LD.ld_prune(candidates, discovery_calls(st, clean)).select("snp", F.lit(1).alias("kept"))
+    return candidates.join(kept, "snp", "left").groupBy("chrom").agg(F.count(F.lit(1)).alias("candidates"), F.count("kept").alias("kept"))

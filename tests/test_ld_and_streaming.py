@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortstack.operators import ld as LD
+from cohortstack.operators.calls import allele_frequencies
 from cohortstack.operators.phenotypes import current_phenotypes
 from cohortstack.streaming.phenotypes import run_upsert
 
@@ -75,3 +76,37 @@ def test_streaming_upsert_is_idempotent(spark, tmp_path):
     want = current_phenotypes(spark.createDataFrame(rows, schema))
     assert out.exceptAll(want).count() == 0 and want.exceptAll(out).count() == 0
     assert {(r.fid, r.case) for r in out.collect()} == {("F1", 1), ("F2", 1)}
+
+
+def plain_choice(nodes, edges):
+    """A greedy pass over (snp, rank, leads, follows), one variant after another."""
+    near = {}
+    for a, b in edges:
+        near.setdefault(a, set()).add(b)
+        near.setdefault(b, set()).add(a)
+    follows, taken, chosen = {n[0]: n[3] for n in nodes}, set(), {}
+    for snp, _, leads, _ in sorted(nodes, key=lambda n: n[1]):
+        if leads and snp not in taken:
+            claimed = {x for x in near.get(snp, ()) if x not in taken and x not in chosen and follows[x]}
+            taken |= claimed
+            chosen[snp] = len(claimed)
+    return chosen
+
+
+@pytest.mark.parametrize("links", [0, 40, 400])
+def test_choice_in_rounds_equals_a_greedy_pass(spark, links):
+    rng = np.random.default_rng(links)
+    nodes = [(f"v{i}", int(r), bool(rng.random() < 0.8) or links == 400, bool(rng.random() < 0.9)) for i, r in enumerate(rng.permutation(60))]
+    edges = {tuple(sorted(map(int, rng.choice(60, 2, replace=False)))) for _ in range(links)} | ({(i, i + 1) for i in range(59)} if links else set())
+    edges = [(f"v{a}", f"v{b}") for a, b in edges]
+    got = LD.greedy_choice(spark.createDataFrame(nodes, "snp string, rank int, leads boolean, follows boolean"),
+                           spark.createDataFrame(edges, "snp_a string, snp_b string"))
+    assert {r.snp: r.claimed for r in got.collect()} == plain_choice(nodes, edges)
+
+
+def test_equal_frequencies_tie(spark):
+    # Frequencies 3/10 and 7/10 have the same minor allele frequency.
+    calls = [(f"i{i}", snp, dose) for snp, ones in (("high", 7), ("low", 3)) for i, dose in enumerate([1] * ones + [0] * (10 - ones))]
+    table = spark.createDataFrame([("K", i, i, snp, dose * 2) for i, snp, dose in calls], "cohort string, fid string, iid string, snp string, dosage tinyint")
+    rows = {r.snp: r for r in allele_frequencies(table).collect()}
+    assert rows["high"].maf_rank == rows["low"].maf_rank == 3 * 10**17
