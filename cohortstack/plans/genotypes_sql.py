@@ -37,7 +37,7 @@ uses AS (SELECT snp, count(*) AS uses FROM variants GROUP BY snp),
 hj AS (
   SELECT n.*, v.chrom, CAST(v.pos AS BIGINT) AS pos, v.a1, v.a2, u.uses,
          translate(n.effect_allele, 'ACGT', 'TGCA') AS ce, translate(n.other_allele, 'ACGT', 'TGCA') AS co
-  FROM norm n JOIN variants v ON v.snp = n.snp JOIN uses u ON u.snp = n.snp),
+  FROM norm n JOIN (SELECT DISTINCT snp, chrom, pos, a1, a2 FROM variants) v ON v.snp = n.snp JOIN uses u ON u.snp = n.snp),
 hs AS (
   SELECT *, CASE
       WHEN (a1 = 'A' AND a2 = 'T') OR (a1 = 'T' AND a2 = 'A') OR (a1 = 'C' AND a2 = 'G') OR (a1 = 'G' AND a2 = 'C') THEN 'ambiguous'
