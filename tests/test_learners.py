@@ -76,3 +76,11 @@ def test_saved_spark_model_scores_identically(spark, tmp_path):
     a = {r.id: r.probability for r in model.transform(test).collect()}
     b = {r.id: r.probability for r in loaded.transform(test).collect()}
     assert a == pytest.approx(b)
+
+
+@pytest.mark.parametrize("name", ["random_forest", "logistic", "modified_huber", "qda"])
+@pytest.mark.parametrize("only", [0, 1])
+def test_rows_of_one_class_predict_that_class(spark, name, only):
+    rows = spark.createDataFrame([("K", str(i), only, float(i % 5), float(i % 3)) for i in range(12)], "cohort string, id string, pheno int, a double, b double")
+    model = L.learner(name).fit(rows, ["a", "b"], 1)
+    assert {r.predicted for r in model.transform(rows).collect()} == {only}
