@@ -14,6 +14,7 @@ import string
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -105,10 +106,10 @@ def _near_in_shard(key: tuple, shard: pa.Table) -> pa.Table:
     parts = []
     if len(held) and len(asking):
         index = SuffixRanks(read(held["word"].to_pylist()))
-        asking = asking.take(pa.compute.sort_indices(pa.compute.utf8_length(asking)))
+        asking = asking.take(pc.sort_indices(pc.utf8_length(asking)))
         for start in range(0, len(asking), _AT_ONCE):
             words = asking.slice(start, _AT_ONCE)
-            length = pa.compute.utf8_length(words).to_numpy()
+            length = pc.utf8_length(words).to_numpy()
             query, near = one_error_matches(index, read(words.to_pylist()), length // 2 if turned else length - length // 2)
             near = held.take(pa.array(near))
             parts.append(pa.table({"word": words.take(pa.array(query)), "near": near["word"], "near_n": near["n"]}))
