@@ -22,7 +22,6 @@ from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,
     MultilayerPerceptronClassifier,
-    RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -141,16 +140,6 @@ class SparkLearner:
         return SparkFitted(self.name, list(features), model)
 
 
-def _forest(d, seed, trees=100, depth=30, subset="sqrt"):
-    return RandomForestClassifier(numTrees=trees, featureSubsetStrategy=subset, impurity="gini", maxDepth=depth,
-                                  bootstrap=True, subsamplingRate=1.0, seed=seed)
-
-
-def _bagging(d, seed, trees=10, depth=30):
-    return RandomForestClassifier(numTrees=trees, featureSubsetStrategy="all", impurity="gini", maxDepth=depth,
-                                  bootstrap=True, subsamplingRate=1.0, seed=seed)
-
-
 def _gbt(d, seed, rounds=100, depth=3, rate=0.1):
     return GBTClassifier(maxIter=rounds, maxDepth=depth, stepSize=rate, lossType="logistic", seed=seed)
 
@@ -208,7 +197,7 @@ class GaussianLearner:
         return self.from_moments(class_moments(fold_moments(train, features), len(features)), list(features))
 
     @classmethod
-    def fit_folds(cls, data: DataFrame, features: Sequence[str], settings: Sequence[dict], folds: int) -> dict:
+    def fit_folds(cls, data: DataFrame, features: Sequence[str], settings: Sequence[dict], folds: int, seed: int = 42) -> dict:
         """{(setting index, fold): model fitted on the other folds}."""
         sums = fold_moments(data, features)
         moments = {f: class_moments(sums, len(features), f) for f in range(1, folds + 1)}
@@ -426,7 +415,7 @@ class LinearLearner:
         return self._fit_all(train.drop("_fold"), features, [(self, None)])[0]
 
     @classmethod
-    def fit_folds(cls, data: DataFrame, features: Sequence[str], settings: Sequence[dict], folds: int) -> dict:
+    def fit_folds(cls, data: DataFrame, features: Sequence[str], settings: Sequence[dict], folds: int, seed: int = 42) -> dict:
         """{(setting index, fold): model fitted on the other folds}."""
         keys = [(i, f) for i in range(len(settings)) for f in range(1, folds + 1)]
         return dict(zip(keys, cls._fit_all(data, features, [(cls(**settings[i]), f) for i, f in keys])))
@@ -475,10 +464,8 @@ class LogisticLearner(LinearLearner):
 
 LEARNERS = {
     "logistic": LogisticLearner,
-    "random_forest": lambda **p: SparkLearner("random_forest", _forest, p),
     "gradient_boosting": lambda **p: SparkLearner("gradient_boosting", _gbt, p),
     "decision_tree": lambda **p: SparkLearner("decision_tree", _tree, p),
-    "bagging": lambda **p: SparkLearner("bagging", _bagging, p),
     "mlp": lambda **p: SparkLearner("mlp", _mlp, p),
     "lda": LDALearner,
     "qda": QDALearner,
@@ -493,7 +480,8 @@ def register(name: str, factory) -> None:
 
 def learner(name: str, **params):
     """The learner registered under ``name`` with its parameters; unknown names are an error."""
-    import cohortstack.operators.learners_extra  # registers the remaining learners
+    import cohortstack.operators.forest  # these two register the remaining learners
+    import cohortstack.operators.learners_extra
 
     if name not in LEARNERS:
         raise ValueError(f"unknown learner {name!r}; known: {sorted(LEARNERS)}")
@@ -510,6 +498,10 @@ def load_fitted(spark, path: str) -> Fitted:
         return GaussianFitted(meta["name"], meta["features"], meta["priors"], meta["means"], meta["precisions"], meta["logdets"])
     if kind == "linear":
         return LinearFitted(meta["name"], meta["features"], meta["weights"], meta["intercept"], meta["link"])
+    if kind == "forest":
+        from cohortstack.operators.forest import load_forest
+
+        return load_forest(spark, meta, path)
     return _load_extra(spark, meta, path)
 
 

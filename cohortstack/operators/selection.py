@@ -185,7 +185,7 @@ def setting_scores(data: DataFrame, features: Sequence[str], name: str, settings
     """
     together = getattr(learner(name), "fit_folds", None)
     if together:
-        scored = _held_out_scores(data, features, together(data, features, settings, folds))
+        scored = _held_out_scores(data, features, together(data, features, settings, folds, seed))
     else:
         def one(job):
             i, f = job
