@@ -34,6 +34,7 @@ from cohortstack.operators.metrics import predicted_from
 from cohortstack.operators.moments import feature_matrix, grouped_sums
 
 LABEL = "pheno"
+ROWS_PER_TASK = 10_000  # at least, if there are as many: each task returns sums of the size of all models
 
 
 def _filled(feature: str, fill: float = 0.0) -> str:
@@ -422,7 +423,8 @@ class LinearLearner:
 
     @classmethod
     def _fit_all(cls, train: DataFrame, features: Sequence[str], jobs: Sequence[tuple]) -> list[Fitted]:
-        data = _fold_data(train, features).persist()
+        tasks = -(-train.count() // ROWS_PER_TASK)
+        data = _fold_data(train, features).coalesce(max(1, tasks)).persist()
         problems = [(fold, one.ridge) for one, fold in jobs]
         found = newton_linear(data, len(features), cls.name, problems, max(one.max_iter for one, _ in jobs))
         data.unpersist()
