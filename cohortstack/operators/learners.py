@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -319,6 +319,8 @@ class LinearFitted(Fitted):
         _write_meta(None, path, self._meta("linear", weights=self.weights, intercept=self.intercept, link=self.link))
 
 
+BYTES_IN_TASK = 8_000_000  # rows of up to this size are fitted by one task per left-out fold
+NO_FOLD = -1
 STEPS = np.array([1.0, 0.5, 0.25, 0.125, 0.0625, 0.03125, 1e-2, 1e-3, 0.0])
 
 
@@ -337,50 +339,39 @@ def _margin_derivatives(kind: str, z: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return -s, s * (1 - s)
 
 
-def newton_linear(data: DataFrame, d: int, kind: str, problems: Sequence[tuple], max_iter: int) -> list[np.ndarray]:
-    """Minimise mean margin loss + 0.5 sum(pen w^2) over (intercept, weights) by Newton steps.
+def _margin_rows(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Features after a constant 1, labels as -1 and 1, and fold numbers."""
+    x = feature_matrix(pdf, "_x")
+    return np.hstack([np.ones((len(x), 1)), x]), np.where(pdf["_y"].to_numpy() == 1, 1.0, -1.0), pdf["_fold"].to_numpy()
 
-    Each of the ``problems`` (left-out fold or None, ridge penalty as a function
-    of the number of rows) has its own optimum; all of them advance in the same
-    distributed passes over ``data`` (_x, _y, _fold). A pass returns the
-    objective at every candidate step length and the derivatives at the full
-    step, so only a shortened step needs a second pass.
-    """
-    counts = {(r["_fold"], r["_y"]): r["count"] for r in data.groupBy("_fold", "_y").count().collect()}
-    left_out = [fold for fold, _ in problems]
-    cases, controls = ([sum(n for (fold, y), n in counts.items() if fold != out and y == label) for out in left_out] for label in (1, 0))
-    n = [max(1, a + b) for a, b in zip(cases, controls)]
-    pen = [np.append(0.0, np.full(d, ridge(rows))) for (_, ridge), rows in zip(problems, n)]
-    weights = [np.zeros(d + 1) for _ in problems]
-    k = len(STEPS)
-    # Without both classes there is no optimum to find: the model always predicts the one there is.
-    certain = [j for j in range(len(problems)) if not (cases[j] and controls[j])]
-    for j in certain:
-        weights[j][0] = (1.0 if kind == "modified_huber" else 40.0) * (1 if cases[j] else -1)
 
-    def measure(moves: dict) -> dict:
-        def partial(pdf):
-            x = feature_matrix(pdf, "_x")
-            if len(x) == 0:
-                return {}
-            x = np.hstack([np.ones((len(x), 1)), x])
-            y = np.where(pdf["_y"].to_numpy() == 1, 1.0, -1.0)
-            fold = pdf["_fold"].to_numpy()
-            out = {}
-            for j, (w, step) in moves.items():
-                kept = np.full(len(x), True) if left_out[j] is None else fold != left_out[j]
-                xs, ys = x[kept], y[kept]
-                start, change = ys * (xs @ w), ys * (xs @ step)
-                d1, d2 = _margin_derivatives(kind, start + change)
-                losses = [_margin_loss(kind, start + t * change).sum() for t in STEPS]
-                out[str(j)] = np.concatenate([losses, (d1 * ys) @ xs, ((xs * d2[:, None]).T @ xs).ravel()])
-            return out
-
-        sums = grouped_sums(data, k + (d + 1) * (d + 2), partial, ["_x", "_y", "_fold"])
-        return {int(j): v for j, v in sums.items()}
+def _margin_sums(rows: tuple, kind: str, left_out: Sequence, moves: dict) -> dict:
+    """Per problem: losses at every step length, then first and second derivatives at the full step, summed over its rows."""
+    x, y, fold = rows
+    out = {}
+    for j, (w, step) in moves.items():
+        kept = np.full(len(x), True) if left_out[j] is None else fold != left_out[j]
+        xs, ys = x[kept], y[kept]
+        start, change = ys * (xs @ w), ys * (xs @ step)
+        d1, d2 = _margin_derivatives(kind, start + change)
+        losses = [_margin_loss(kind, start + t * change).sum() for t in STEPS]
+        out[j] = np.concatenate([losses, (d1 * ys) @ xs, ((xs * d2[:, None]).T @ xs).ravel()])
+    return out
 
+
+def newton_steps(n: Sequence[int], ridges: Sequence[float], d: int, max_iter: int, measure: Callable[[dict], dict]) -> list[np.ndarray | None]:
+    """Minimise mean margin loss + 0.5 sum(ridge w^2) over (intercept, weights) for problems of ``n`` rows side by side.
+
+    ``measure`` maps {problem: (weights, step)} to the sums of ``_margin_sums``.
+    They hold the objective at every candidate step length and the derivatives
+    at the full step, so only a shortened step is measured twice. A problem that
+    hasn't converged after ``max_iter`` steps gives None.
+    """
+    pen = [np.append(0.0, np.full(d, ridge)) for ridge in ridges]
+    weights = [np.zeros(d + 1) for _ in ridges]
+    k = len(STEPS)
     still = np.zeros(d + 1)
-    seen = measure({j: (w, still) for j, w in enumerate(weights) if j not in certain})
+    seen = measure({j: (w, still) for j, w in enumerate(weights)})
     for _ in range(max_iter):
         moves = {}
         for j, v in seen.items():
@@ -403,8 +394,53 @@ def newton_linear(data: DataFrame, d: int, kind: str, problems: Sequence[tuple],
                 shortened[j] = (weights[j], still)
         if shortened:
             seen |= measure(shortened)
-    if seen:
-        raise RuntimeError(f"{kind} did not converge in {max_iter} Newton steps")
+    return [None if j in seen else w for j, w in enumerate(weights)]
+
+
+def newton_linear(data: DataFrame, d: int, kind: str, problems: Sequence[tuple], max_iter: int,
+                  bytes_in_task: int = BYTES_IN_TASK) -> list[np.ndarray]:
+    """Weights (intercept first) of each of the ``problems``: left-out fold or None, and ridge penalty by number of rows.
+
+    Problems of large tables advance together in distributed passes over
+    ``data`` (_x, _y, _fold). Where the rows take at most ``bytes_in_task``, each
+    left-out fold has one task that makes all steps of its problems.
+    """
+    counts = {(r["_fold"], r["_y"]): r["count"] for r in data.groupBy("_fold", "_y").count().collect()}
+    cases, controls = ([sum(n for (fold, y), n in counts.items() if fold != out and y == label) for out, _ in problems] for label in (1, 0))
+    # Without both classes there is no optimum to find: the model always predicts the one there is.
+    weights = [np.append((1.0 if kind == "modified_huber" else 40.0) * (1 if some else -1), np.zeros(d)) for some in cases]
+    open_ = [j for j in range(len(problems)) if cases[j] and controls[j]]
+    n = [cases[j] + controls[j] for j in open_]
+    ridges = [problems[j][1](rows) for j, rows in zip(open_, n)]
+    left_out = [problems[j][0] for j in open_]
+
+    def passes(moves: dict) -> dict:
+        def partial(pdf):
+            return {str(j): v for j, v in _margin_sums(_margin_rows(pdf), kind, left_out, moves).items()} if len(pdf) else {}
+
+        sums = grouped_sums(data, len(STEPS) + (d + 1) * (d + 2), partial, ["_x", "_y", "_fold"])
+        return {int(j): v for j, v in sums.items()}
+
+    def in_one_task(pdf: pd.DataFrame) -> pd.DataFrame:
+        own = [j for j, out in enumerate(left_out) if (NO_FOLD if out is None else out) == pdf["_out"][0]]
+        rows = _margin_rows(pdf)
+        found = newton_steps([n[j] for j in own], [ridges[j] for j in own], d, max_iter,
+                             lambda moves: _margin_sums(rows, kind, [None] * len(own), moves))
+        return pd.DataFrame({"problem": own, "weights": found})
+
+    if not open_:
+        return weights
+    if sum(counts.values()) * (d + 2) * 8 <= bytes_in_task:
+        outs = sorted({NO_FOLD if out is None else out for out in left_out})
+        copies = data.withColumn("_out", F.explode(F.array(*map(F.lit, outs)))).where("_fold <> _out")
+        solved = copies.groupBy("_out").applyInPandas(in_one_task, "problem int, weights array<double>").collect()
+        found = [w and np.array(w) for _, w in sorted(solved)]
+    else:
+        found = newton_steps(n, ridges, d, max_iter, passes)
+    for j, w in zip(open_, found):
+        if w is None:
+            raise RuntimeError(f"{kind} did not converge in {max_iter} Newton steps")
+        weights[j] = w
     return weights
 
 

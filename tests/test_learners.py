@@ -84,3 +84,16 @@ def test_rows_of_one_class_predict_that_class(spark, name, only):
     rows = spark.createDataFrame([("K", str(i), only, float(i % 5), float(i % 3)) for i in range(12)], "cohort string, id string, pheno int, a double, b double")
     model = L.learner(name).fit(rows, ["a", "b"], 1)
     assert {r.predicted for r in model.transform(rows).collect()} == {only}
+
+
+@pytest.mark.parametrize("kind", ["logistic", "modified_huber"])
+def test_linear_fits_do_not_depend_on_where_the_steps_are_made(spark, kind):
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(80, 3))
+    y = (x[:, 0] + rng.normal(size=80) > 0).astype(int)
+    data = spark.createDataFrame([(list(map(float, v)), int(c), i % 3 + 1) for i, (v, c) in enumerate(zip(x, y))], "_x array<double>, _y int, _fold int")
+    problems = [(fold, lambda rows, r=ridge: r) for fold in (None, 1, 3) for ridge in (0.01, 0.1)]
+    in_tasks = L.newton_linear(data, 3, kind, problems, 50)
+    in_passes = L.newton_linear(data, 3, kind, problems, 50, bytes_in_task=0)
+    assert np.allclose(in_tasks, in_passes, atol=1e-6)
+    assert not np.allclose(in_tasks[2], in_tasks[4], atol=1e-3)
