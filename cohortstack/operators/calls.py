@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortstack.operators.phenotypes import SAMPLE_KEY
@@ -87,6 +87,33 @@ def allele_frequencies(clean: DataFrame) -> DataFrame:
     )
 
 
+def panel_coverage(clean: DataFrame, people: DataFrame, panel: DataFrame, cohorts: DataFrame) -> DataFrame:
+    """How well each panel variant is typed in each cohort, and how frequent its a1 is there.
+
+    One row per cohort of ``cohorts`` and variant of ``panel`` (snp,
+    counted_allele), also where nobody was typed. ``people`` lists the enrolments
+    with a clean call of any variant. ``discovery_freq`` is the frequency over the
+    calls of all discovery cohorts. Conflicted calls count as missing.
+    """
+    role = cohorts.where(F.col("cohort").isNotNull()).groupBy("cohort").agg(F.max(F.col("role").eqNullSafe("discovery")).alias("_discovery"))
+    names = [r["cohort"] for r in role.select("cohort").collect()]
+    grid = panel.select("snp", "counted_allele").distinct().withColumn("cohort", F.explode(F.lit(names).cast("array<string>")))
+    typed = extract_variants(clean, panel).groupBy("cohort", "snp").agg(F.count("dosage").alias("called"), F.sum("dosage").alias("_a1"))
+    enrolled = people.select(*SAMPLE_KEY).distinct().groupBy("cohort").agg(F.count(F.lit(1)).alias("enrolments"))
+    everywhere = Window.partitionBy("snp")
+    found = F.when(F.col("_discovery"), F.col("called")), F.when(F.col("_discovery"), F.col("_a1"))
+    rows = grid.join(role, "cohort").join(enrolled, "cohort", "left").join(typed, ["cohort", "snp"], "left")
+    rows = rows.fillna(0, ["enrolments", "called"]).withColumns({f"_all{i}": F.sum(c).over(everywhere) for i, c in enumerate(found)})
+
+    def share(part: str, whole: Column) -> Column:
+        return F.when(whole > 0, F.col(part) / whole)
+
+    return rows.select(
+        "cohort", "snp", "counted_allele", "enrolments", "called", share("called", F.col("enrolments")).alias("call_rate"),
+        share("_a1", 2 * F.col("called")).alias("a1_freq"), share("_all1", 2 * F.col("_all0")).alias("discovery_freq"),
+    )
+
+
 def variant_qc(clean: DataFrame, variants: DataFrame, maf: float = 0.01, chromosomes: Sequence[str] | None = None) -> DataFrame:
     """Variants with observed minor-allele frequency >= ``maf`` on the chosen chromosomes."""
     return ranked_variants(clean, variants, maf, chromosomes).drop("maf_rank")

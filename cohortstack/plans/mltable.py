@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortstack.operators import calls as K
 from cohortstack.operators import gwas as G
 from cohortstack.operators import mltable as ML
 from cohortstack.operators.cohort import align_columns as align
@@ -55,6 +56,12 @@ def study_ml_table(study: Study, role: str = "discovery", panel: DataFrame | Non
     return MLTable(ML.build_ml_table(lab, wide, names, keep), tuple(names))
 
 
+def panel_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Call rate and allele frequency of every panel variant in every cohort, before a model travels there."""
+    st = Study.load(spark, root)
+    return K.panel_coverage(study_clean_calls(st), genotyped_people(st), default_panel(st), st.cohorts)
+
+
 def recode_additive(spark: SparkSession, root: str) -> DataFrame:
     """Panel calls of every cohort pivoted to one allele-count column per panel variant."""
     st = Study.load(spark, root)

@@ -23,6 +23,16 @@ BUILD_ML_TABLE_SQL = f"""WITH {PANEL_CTE}
 SELECT l.id, l.cohort, l.pheno, {", ".join(f"l.{c}" for c in COVS)}, w.* EXCLUDE (cohort, fid, iid)
 FROM discovery l JOIN {WIDE} w ON w.cohort = l.cohort AND w.fid = l.fid AND w.iid = l.iid"""
 
+PANEL_COVERAGE_SQL = f"""WITH {PANEL_CTE},
+sites AS (SELECT cohort, bool_or(role = 'discovery') AS discovery FROM cohorts WHERE cohort IS NOT NULL GROUP BY cohort),
+people AS (SELECT cohort, count(*) AS enrolments FROM (SELECT DISTINCT cohort, fid, iid FROM clean) GROUP BY cohort),
+typed AS (SELECT s.cohort, s.discovery, p.snp, p.counted_allele, count(c.dosage) AS called, sum(c.dosage) AS a1
+          FROM sites s CROSS JOIN panel p LEFT JOIN clean c ON c.cohort = s.cohort AND c.snp = p.snp GROUP BY ALL),
+training AS (SELECT snp, sum(a1) / (2.0 * nullif(sum(called), 0)) AS discovery_freq FROM typed WHERE discovery GROUP BY snp)
+SELECT t.cohort, t.snp, t.counted_allele, coalesce(e.enrolments, 0) AS enrolments, t.called,
+       t.called / nullif(e.enrolments, 0) AS call_rate, t.a1 / (2.0 * nullif(t.called, 0)) AS a1_freq, d.discovery_freq
+FROM typed t LEFT JOIN people e USING (cohort) LEFT JOIN training d USING (snp)"""
+
 MUNGE_SQL = f"""WITH {PANEL_CTE},
 mlrows AS (SELECT l.* FROM discovery l
            WHERE EXISTS (SELECT 1 FROM clean p WHERE p.cohort = l.cohort AND p.fid = l.fid AND p.iid = l.iid)),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cohortstack.operators import metrics as M
 from cohortstack.operators import selection as SEL
 from cohortstack.operators import stacking as K
+from cohortstack.operators import stats as ST
 from cohortstack.operators.cohort import consistent_covariates, sample_id
 from cohortstack.operators.mltable import missing_as_null, nonnull_columns_by_cohort, recode_additive
 from cohortstack.operators.splits import balanced_holdout, holdout_split, shard_rows
@@ -173,26 +174,42 @@ def predict_stack(spark: SparkSession, root: str, seed: int = SEEDS[0], max_tune
     return stack.transform(test).select("cohort", "id", "pheno", "probability", "predicted")
 
 
-def _repeats(one, seeds) -> list[tuple]:
-    """Rows of ``one(iteration, seed)`` for every seed, in order of the iterations."""
+def _repeats(spark: SparkSession, one, seeds, schema: str, ledger: str | None, experiment: str) -> DataFrame:
+    """Rows of ``one(iteration, seed)`` for every seed.
+
+    Each repeat is written below ``ledger`` when it ends. A run that names the
+    ledger of a stopped one goes on after the repeats it finds there, so a ledger
+    serves one state of the input tables only.
+    """
+    ledger = ledger or sinks.scratch_path(spark, "experiments")
+
+    def repeat(it, seed):
+        folder = f"{ledger}/{experiment}/repeat-{it}-seed-{seed}"
+        return sinks.computed_once(spark, folder, schema, lambda: spark.createDataFrame(one(it, seed), schema).coalesce(1))
+
     with ThreadPoolExecutor(max_workers=max(1, len(seeds))) as pool:
-        return [row for rows in pool.map(one, range(1, len(seeds) + 1), seeds) for row in rows]
+        return reduce(DataFrame.unionByName, pool.map(repeat, range(1, len(seeds) + 1), seeds))
 
 
 def _score(model_rows: DataFrame) -> float | None:
     return M.confusion_metrics(model_rows, [], predicted="predicted").first()["balanced_accuracy_percent"]
 
 
-def baseline_experiment(spark: SparkSession, root: str, seeds=tuple(SEEDS), max_tune: int = 10) -> DataFrame:
+def baseline_experiment(spark: SparkSession, root: str, seeds=tuple(SEEDS), max_tune: int = 10, ledger: str | None = None,
+                        table: tuple | None = None) -> DataFrame:
     """Per algorithm and seed: train (and tune) one learner on the rest, test on the fixed balanced set."""
-    df, feats = _munged(spark, root)
+    df, feats = table or _munged(spark, root)
     test, rest = _balanced(df, 2020)
 
     def one(it, seed):
         experts = K.fit_algorithm_experts(rest, feats, EXPERTS, seed, max_tune)
         return [(it, e.algorithm, e.trained_mean, e.tuned_mean, _score(e.model.transform(test))) for e in experts]
 
-    return spark.createDataFrame(_repeats(one, seeds), "iteration int, algorithm string, trained_mean double, tuned_mean double, test_score double")
+    schema = "iteration int, algorithm string, trained_mean double, tuned_mean double, test_score double"
+    return _repeats(spark, one, seeds, schema, ledger, f"baseline-{max_tune}")
+
+
+STACK_SCORES = "iteration int, expert string, trained_mean double, tuned_mean double, best_algo string, test_score double"
 
 
 def _stack_scores(it: int, stack: K.Stack, test: DataFrame) -> list[tuple]:
@@ -201,16 +218,16 @@ def _stack_scores(it: int, stack: K.Stack, test: DataFrame) -> list[tuple]:
     return [(it, name, e.trained_mean, e.tuned_mean, e.algorithm, _score(model.transform(test))) for name, e, model in parts]
 
 
-def single_source_experiment(spark: SparkSession, root: str, seeds=tuple(SEEDS), max_tune: int = 10) -> DataFrame:
+def single_source_experiment(spark: SparkSession, root: str, seeds=tuple(SEEDS), max_tune: int = 10, ledger: str | None = None,
+                             table: tuple | None = None) -> DataFrame:
     """Per seed: 70/30 split of the rest, algorithm experts, meta-learner, balanced test."""
-    df, feats = _munged(spark, root)
+    df, feats = table or _munged(spark, root)
     test, rest = _balanced(df, 2020)
 
     def one(it, seed):
         return _stack_scores(it, _single_source_repeat(df, feats, test, rest, seed, max_tune), test)
 
-    return spark.createDataFrame(
-        _repeats(one, seeds), "iteration int, expert string, trained_mean double, tuned_mean double, best_algo string, test_score double")
+    return _repeats(spark, one, seeds, STACK_SCORES, ledger, f"single-source-{max_tune}")
 
 
 def group_experts(rows: DataFrame, feats: list[str], group: str, seed: int, max_tune: int,
@@ -292,9 +309,10 @@ def private_metaset(spark: SparkSession, root: str, seed: int = 42, max_tune: in
     return _multi_metaset(spark, root, seed, max_tune, private=True)
 
 
-def multi_source_experiment(spark: SparkSession, root: str, seeds=tuple(SEEDS), max_tune: int = 10) -> DataFrame:
+def multi_source_experiment(spark: SparkSession, root: str, seeds=tuple(SEEDS), max_tune: int = 10, ledger: str | None = None,
+                            table: tuple | None = None) -> DataFrame:
     """Three fixed shards as pseudo-cohorts: per seed, shard experts, meta-learner, balanced test."""
-    df, feats = _munged(spark, root)
+    df, feats = table or _munged(spark, root)
     test, rest = _balanced(df, 2020)
     sharded = shard_rows(rest, 3, 928).persist()
     sharded = sharded.withColumn("shard", F.concat(F.lit("shard_"), F.col("shard")))
@@ -307,5 +325,19 @@ def multi_source_experiment(spark: SparkSession, root: str, seeds=tuple(SEEDS),
         meta = K.fit_meta(metaset, meta_feats, EXPERTS, seed, max_tune)
         return _stack_scores(it, K.Stack(experts, meta, list(feats)), test)
 
-    return spark.createDataFrame(
-        _repeats(one, seeds), "iteration int, expert string, trained_mean double, tuned_mean double, best_algo string, test_score double")
+    return _repeats(spark, one, seeds, STACK_SCORES, ledger, f"multi-source-{max_tune}")
+
+
+def compare_stacking_designs(spark: SparkSession, root: str, seeds=tuple(SEEDS), max_tune: int = 10, ledger: str | None = None) -> DataFrame:
+    """Which design predicts best on the same held-out people: single learners, single-source or multi-source stacking?
+
+    Every repeat of the three experiments is kept in ``ledger``; see ``_repeats`` for going on after a stop.
+    """
+    ledger = ledger or sinks.scratch_path(spark, "experiments")
+    table = _munged(spark, root)
+    single = baseline_experiment(spark, root, seeds, max_tune, ledger, table)
+    scores = single.select(F.concat(F.lit("baseline_"), "algorithm").alias("design"), F.col("test_score").alias("score"))
+    for design, experiment in (("single_source", single_source_experiment), ("multi_source", multi_source_experiment)):
+        stacks = experiment(spark, root, seeds, max_tune, ledger, table).where(F.col("expert") == "stack")
+        scores = scores.unionByName(stacks.select(F.lit(design).alias("design"), F.col("test_score").alias("score")))
+    return ST.compare_designs(scores, [f"baseline_{name}" for name in EXPERTS])

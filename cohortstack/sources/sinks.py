@@ -7,6 +7,7 @@ session's shared checkpoint folder, never a machine-local temporary folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -73,6 +74,21 @@ def write_table_atomic(df: DataFrame, path: str, partition_by: list[str] | None
     return path
 
 
+def computed_once(spark: SparkSession, folder: str, schema: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Rows of ``compute()``, written below ``folder`` on first use and read from there ever after.
+
+    Each attempt writes a folder of its own and counts once Spark has marked it
+    as finished, so whatever a stopped run left half-written is never read.
+    """
+    fs, target, jvm = _fs(spark, folder)
+    attempts = sorted(str(status.getPath()) for status in fs.listStatus(target)) if fs.exists(target) else []
+    path = next((a for a in attempts if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{a}/_SUCCESS"))), None)
+    if path is None:
+        path = f"{folder.rstrip('/')}/attempt-{uuid.uuid4().hex[:12]}"
+        compute().write.mode("errorifexists").parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
 def write_delimited(df: DataFrame, path: str, sep: str, header: bool = True) -> None:
     """Delimited text with a header per part file and NA for missing values."""
     (

@@ -12,9 +12,10 @@ from cohortstack.plans import mltable_sql as mts
 from tests.compare import assert_same
 
 
-@pytest.mark.parametrize("job,sql", [(mt.recode_additive, mts.RECODE_ADDITIVE_SQL), (mt.build_ml_table, mts.BUILD_ML_TABLE_SQL)])
+@pytest.mark.parametrize("job,sql", [(mt.recode_additive, mts.RECODE_ADDITIVE_SQL), (mt.build_ml_table, mts.BUILD_ML_TABLE_SQL),
+                                     (mt.panel_coverage, mts.PANEL_COVERAGE_SQL)])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_wide_tables_match_sql(spark, request, folder, job, sql):
+def test_panel_tables_match_sql(spark, request, folder, job, sql):
     root = request.getfixturevalue(folder)
     assert assert_same(job(spark, root), root, sql) > 0
 
