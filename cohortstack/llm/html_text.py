@@ -62,6 +62,7 @@ class _Element:
     aside: bool
     container: int
     suspect: int
+    paragraph: bool = False
 
 
 @dataclass
@@ -71,7 +72,9 @@ class _Suspect:
     above: int
     names: frozenset[str]
     around: frozenset[str]  # such names of the elements around it
+    container: int = 0  # in which it stands
     length: int = 0
+    prose: int = 0  # characters in its paragraphs
     article: bool = False  # whether it holds one
 
 
@@ -79,7 +82,9 @@ class _Suspect:
 class _Container:
     path: str
     parent: int
+    tag: str = ""
     own: int = 0  # characters of text directly in it
+    prose: int = 0  # those of them in paragraphs
     blocks: list[int] = field(default_factory=list)
 
 
@@ -115,10 +120,14 @@ class Page:
                 self._read(html)
 
     def _beside_article(self) -> set[int]:
-        """The suspects that hold no article and have a plain name, or one whose elements hold no more than half of the other text."""
+        """The suspects that hold no article and have a plain name, or one whose elements hold no more than half of the other text.
+
+        Paragraphs that stand among those of a text belong to it unless the name is plain.
+        """
         for suspect in self.suspects[:0:-1]:
             above = self.suspects[suspect.above]
             above.length += suspect.length
+            above.prose += suspect.prose
             above.article |= suspect.article
         held, beside = Counter(), 0
         for suspect in self.suspects[1:]:
@@ -130,9 +139,14 @@ class Page:
         return {
             i
             for i, suspect in enumerate(self.suspects)
-            if not suspect.article and any(_plain(name) or held[name] <= half for name in suspect.names)
+            if not suspect.article
+            and any(_plain(name) or held[name] <= half and not (suspect.prose and self._tells(suspect.container)) for name in suspect.names)
         }
 
+    def _tells(self, container: int) -> bool:
+        """Whether a container within the page has paragraphs of its own."""
+        return self.containers[container].prose > 0 and self.containers[container].tag not in ("", "html", "body")
+
     def _read(self, html: str) -> None:
         self.suspects = [_Suspect(0, frozenset(), frozenset())]
         self.containers = [_Container("", -1)]
@@ -168,6 +182,9 @@ class Page:
         if block:
             container = self.stack[-1].container
             self.containers[container].own += len(block)
+            if self.stack[-1].paragraph:
+                self.containers[container].prose += len(block)
+                self.suspects[self.stack[-1].suspect].prose += len(block)
             self.blocks.append((container, block))
 
     def _open(self, tag: str, attributes: str) -> None:
@@ -184,15 +201,16 @@ class Page:
         elif tag not in ("html", "body") and (hints := frozenset(name for name in names if not _words(name).isdisjoint(_ASIDE_NAMES))):
             outer = self.suspects[suspect]
             around = outer.around if outer.names <= outer.around else outer.around | outer.names
-            self.suspects.append(_Suspect(suspect, hints, around))
+            self.suspects.append(_Suspect(suspect, hints, around, above.container))
             suspect = len(self.suspects) - 1
             aside = aside or suspect in self.excluded
         path, container = above.path, above.container
         if tag in _CONTAINERS:
             path = ">".join([*path.split(">")[-3:], ".".join([tag, *sorted({re.sub(r"\d+", "", name) for name in names})])])
-            self.containers.append(_Container(path, container))
+            self.containers.append(_Container(path, container, tag))
             container = len(self.containers) - 1
-        self.stack.append(_Element(tag, path, aside, container, suspect))
+        paragraph = tag == "p" or above.paragraph and tag not in _CONTAINERS
+        self.stack.append(_Element(tag, path, aside, container, suspect, paragraph))
 
     def _close(self, tag: str) -> None:
         if tag not in _INLINE:
@@ -205,11 +223,22 @@ class Page:
                 return  # a stray end tag closes nothing outside its container
 
     def best(self) -> int:
-        """The container with the most text, counting text further in for less; an article around it goes first."""
+        """The container with the most text, counting text further in for less.
+
+        It is widened to what surrounds it while that has paragraphs of its own or
+        the container is a section; an article around it goes first.
+        """
         scores = [float(c.own) for c in self.containers]
         for i in range(len(self.containers) - 1, 0, -1):
             scores[self.containers[i].parent] += 0.6 * scores[i]
-        best = at = max(range(len(scores)), key=lambda i: (scores[i], -i))
+        best = max(range(len(scores)), key=lambda i: (scores[i], -i))
+        while best > 0:
+            above = self.containers[best].parent
+            part = self.containers[best].tag == "section" and self.containers[above].tag not in ("", "html", "body")
+            if not part and not self._tells(above):
+                break
+            best = above
+        at = best
         while at > 0:
             if re.search(r"(?:^|>)(?:article|main)[^>]*$", self.containers[at].path):
                 best = at

@@ -18,6 +18,7 @@ def test_articles(spark):
         ("http://b.example/3", HEAD + NAV + '<div class="post p9"><p>More text in this one</p></div>' + TAIL): "More text in this one",
         ("c", "plain < text &lt;b> "): "plain < text <b>",
         (None, "<p>a<p>b</div>c"): "a b c",
+        (None, "text outside of all elements <div><p>x</p></div>"): "text outside of all elements x",
         ("http://a.example/3", None): "",
         ("http://a.example/4", "<script>x"): "",
         ("http://a.example/5", "<div>" * 3000 + "deep"): "deep",
@@ -48,3 +49,17 @@ def test_names_around_an_article_do_not_exclude_it(spark):
     found = dict(main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).select("page_id", "text").collect())
     split = f"{text[:half].strip()} {text[half:].strip()}"
     assert found == {0: text, 1: "Short", 2: text, 3: text, 4: split, 5: text, 6: "Short"}
+
+
+def test_introduction_and_ending_around_the_longest_part_stay(spark):
+    text = "This part is by far the longest one of the article, and it stands in an element of its own."
+    pages = {
+        f'<div class="post"><p>Intro</p><div class="entry">{text}</div><p>Closing</p></div>': f"Intro {text} Closing",
+        f'<div class="post"><section><p>{text}</p></section><section><p>More</p></section></div>': f"{text} More",
+        f'<article><p>Intro</p><div class="social-history"><p>{text[:40]}</p></div><p>{text}</p></article>': f"Intro {text[:40].strip()} {text}",
+        f'<div class="post"><p>{text}</p><div class="social-history"><p>Then</p></div></div>': f"{text} Then",
+        f'<article><p>{text}</p><div class="share-buttons"><a href="/s">Send it on</a></div><div class="sidebar"><p>Beside it</p></div></article>': text,
+    }
+    rows = [(i, f"http://{i}.example/", HEAD + NAV + page + TAIL) for i, page in enumerate(pages)]
+    found = dict(main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).select("page_id", "text").collect())
+    assert [found[i] for i in range(len(pages))] == list(pages.values())
