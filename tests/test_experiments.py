@@ -27,7 +27,7 @@ def test_a_stopped_experiment_goes_on_where_it_stopped(spark, tmp_path):
         stacking._repeats(spark, stops, (7, 8, 9), SCHEMA, ledger, "x")
     unfinished = tmp_path / "ledger" / "x" / "repeat-2-seed-8" / "attempt-0"
     unfinished.mkdir(parents=True)
-    (unfinished / "part-0.parquet").write_text("half a file")
+    (unfinished / "part-0.parquet").write_text("half a file")  # made up: what a stopped write may leave
     rows = stacking._repeats(spark, repeat, (7, 8, 9), SCHEMA, ledger, "x").collect()
     assert sorted(map(tuple, rows)) == [(1, 7.0), (2, 8.0), (3, 9.0)]
     assert sorted(ran) == [1, 2, 3]
