@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from cohortstack.plans import mltable as mt
 from cohortstack.plans import mltable_sql as mts
+from cohortstack.sources.tables import Study
 from tests.compare import assert_same
 
 
@@ -47,3 +49,12 @@ def test_export_counts_and_round_trip(spark, sf001, tmp_path):
     back = spark.read.option("sep", "\t").option("header", "true").option("nullValue", "NA").csv(str(tmp_path / "x" / "ml_table"))
     assert len(back.columns) == out["ml_table"]["columns"]
     assert not math.isnan(float(back.first()["pc1"] or 0.0))
+
+
+def test_only_panel_calls_are_searched_for_repeats(spark, sf0001):
+    table = mt.study_ml_table(Study.load(spark, sf0001)).df
+    lines = table._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    depth = [re.search("[A-Za-z]", line).start() for line in lines]
+    at = next(i for i, line in enumerate(lines) if "min(dosage" in line)
+    end = next((i for i in range(at + 1, len(lines)) if depth[i] <= depth[at]), len(lines))
+    assert any("InMemoryRelation [snp" in line for line in lines[at:end]), "calls of all variants are aggregated"
