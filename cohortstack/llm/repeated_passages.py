@@ -9,7 +9,8 @@ them without sorting every suffix of the corpus:
    one trigger, so equal windows always lie in phrases of equal triggers.
 2. Sorting the phrases by trigger, content and place gives the dictionary in
    corpus order. Any phrase after the first of its kind is a repeat as a whole.
-3. Only phrases that share a trigger but differ can hide further repeats: their
+3. Only phrases that share a trigger but differ can hide further repeats. They
+   are cut into pieces that meet where their middle parts are equal; there the
    windows, the suffixes of the dictionary, are sorted in the same way.
 
 Repetitive text is thus settled phrase by phrase; single windows are looked at
@@ -30,6 +31,9 @@ from cohortstack.llm.columns import lists, perhaps_small, prefix_hash, range_has
 #: Bytes of a trigger.
 TRIGGER = 24
 
+#: Pieces that a phrase is cut into when its windows are compared with those of others.
+PIECES = 2
+
 _PHRASES = "trigger long, content long, doc_id long, start int, windows int"
 
 
@@ -89,24 +93,48 @@ def _corpus_phrases(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(cut, _PHRASES)
 
 
-def _windows(texts: pa.Array, found: pa.Array, length: int) -> pa.Array:
-    """The hashes of all windows of the listed phrases, phrase after phrase."""
-    out, bounds = [], [0]
+def _pieces(texts: pa.Array, found: pa.Array, length: int) -> pa.Array:
+    """The listed phrases, cut in up to ``PIECES`` by where their windows have the trigger.
+
+    ``key`` is a hash of the bytes that all windows with the trigger in these
+    places share, so equal windows lie in pieces of equal keys.
+    """
+    width = -(-(length - TRIGGER + 1) // PIECES)
+    columns, sizes, bounds = [], [], [0]
     for i in range(len(texts)):
-        sums = prefix_hash(text_bytes(texts.slice(i, 1))[0])
+        data = text_bytes(texts.slice(i, 1))[0]
+        sums = prefix_hash(data)
         own = found[i].values
-        start = own.field("start").to_numpy(zero_copy_only=False).astype(np.int64)
-        count = own.field("windows").to_numpy(zero_copy_only=False).astype(np.int64)
-        at = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
-        out.append(np.stack([range_hash(sums, at, at + length).view(np.int64), at, np.repeat(own.field("trigger").to_numpy(), count)], 1))
-        bounds.append(bounds[-1] + len(at))
-    rows = np.concatenate(out) if out else np.zeros((0, 3), np.int64)
-    values = pa.StructArray.from_arrays(
-        [pa.array(rows[:, 0]), pa.array(rows[:, 1], pa.int32()), pa.array(rows[:, 2])], ["hash", "start", "trigger"]
-    )
+        start, windows = (own.field(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("start", "windows"))
+        # The trigger is the first string with its hash among those in all windows of the phrase.
+        low = start + windows - 1
+        count = start + length - TRIGGER + 1 - low
+        at = _ranges(low, count)
+        is_trigger = range_hash(sums, at, at + TRIGGER) == np.repeat(own.field("trigger").to_numpy().view(np.uint64), count)
+        hits = np.flatnonzero(is_trigger)
+        trigger = at[hits[np.searchsorted(hits, np.cumsum(count) - count)]]
+        n = 0
+        for k in range(0, length - TRIGGER + 1, width):
+            first, last = np.maximum(start, trigger - k - width + 1), np.minimum(low, trigger - k)
+            some = first <= last
+            first, size, shared = first[some], (last - first)[some] + length, trigger[some] - k
+            key = range_hash(sums, shared, shared - width + 1 + length).view(np.int64)
+            columns.append((key, first, data[_ranges(first, size)]))
+            sizes.append(size)
+            n += len(size)
+        bounds.append(bounds[-1] + n)
+    keys, starts, data = (np.concatenate(x) for x in zip(*columns)) if columns else (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint8),)
+    ends = np.concatenate([[0], *sizes]).cumsum().astype(np.int32)
+    content = pa.Array.from_buffers(pa.binary(), len(keys), [None, pa.py_buffer(ends), pa.py_buffer(data)])
+    values = pa.StructArray.from_arrays([pa.array(keys), pa.array(starts, pa.int32()), content], ["key", "start", "content"])
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def _ranges(start: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The whole numbers from each start, as many as its count."""
+    return np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
+
+
 def _without(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
     """Each text's bytes outside the given ranges, and the removed runs."""
     kept, runs, run_bounds, sizes = [], [], [0], []
@@ -159,12 +187,16 @@ def without_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
     unsure = stored(
         found.where("not again").groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "trigger")).alias("found")), "unsure"
     )
-    hashes = F.arrow_udf(
-        lambda texts, own: _windows(texts, own, length), "array<struct<hash: bigint, start: int, trigger: bigint>>"
-    )
-    windows = docs.join(perhaps_small(unsure), "doc_id").select("doc_id", F.explode(hashes("text", "found")).alias("w"))
-    same = Window.partitionBy("trigger", "hash").orderBy("doc_id", "start")
-    later = windows.select("doc_id", "w.*").withColumn("n", F.row_number().over(same)).where("n > 1")
+    cut_out = F.arrow_udf(lambda texts, own: _pieces(texts, own, length), "array<struct<key: bigint, start: int, content: binary>>")
+    pieces = docs.join(perhaps_small(unsure), "doc_id").select("doc_id", F.explode(cut_out("text", "found")).alias("p")).select("doc_id", "p.*")
+    # Whole pieces are far smaller than their windows, so only pieces are shuffled; those that met list their windows in place.
+    met = pieces.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("n > 1")
+    places = F.sequence(F.lit(0), F.length("content") - length)
+    hashes = F.transform(places, lambda at: F.xxhash64(F.substring("content", at + 1, F.lit(length))))
+    windows = met.select("key", "doc_id", "start", F.posexplode(hashes).alias("at", "hash"))
+    same = Window.partitionBy("key", "hash").orderBy("doc_id", "start")
+    windows = windows.select("key", "hash", "doc_id", (F.col("start") + F.col("at")).alias("start"))
+    later = windows.withColumn("n", F.row_number().over(same)).where("n > 1")
 
     ranges = found.where("again").select("doc_id", "start", (F.col("start") + F.col("windows") - 1 + length).alias("end"))
     ranges = ranges.union(later.select("doc_id", "start", (F.col("start") + length).alias("end")))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from cohortstack.llm.repeated_passages import without_repeats
+import pyarrow as pa
+
+from cohortstack.llm.repeated_passages import _pieces, phrases, without_repeats
 
 
 def plain(texts, length):
@@ -40,3 +42,21 @@ def test_removed_bytes_match_a_plain_search(spark):
         assert (got[i].n_bytes, bytes(got[i].kept)) == (size, kept), i
         assert sum(b - a for a, b in zip(got[i].starts, got[i].ends, strict=True)) == size - len(kept)
     assert without_repeats(docs.limit(0)).count() == 0
+
+
+def test_equal_windows_meet_in_pieces_smaller_than_their_hashes():
+    rng = random.Random(3)
+    make = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    shared = make(150)
+    texts = [make(2000) + shared + make(2000) for _ in range(2)]
+    found, windows = [], 0
+    for text in texts:
+        _, start, count, trigger, _ = phrases(pa.array([text]), 100)
+        found.append([{"start": int(s), "windows": int(n), "trigger": int(t)} for s, n, t in zip(start, count, trigger.view("int64"), strict=True)])
+        windows += int(count.sum())
+    pieces = _pieces(pa.array(texts), pa.array(found), 100).to_pylist()
+    by_window = [{piece["content"][i : i + 100]: piece["key"] for piece in own for i in range(len(piece["content"]) - 99)} for own in pieces]
+    assert sum(map(len, by_window)) == windows
+    common = by_window[0].keys() & by_window[1].keys()
+    assert len(common) == 51 and all(by_window[0][w] == by_window[1][w] for w in common)
+    assert sum(len(piece["content"]) for own in pieces for piece in own) < 8 * windows
