@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from cohortstack.operators import ld as LD
 from cohortstack.operators.calls import allele_frequencies
 from cohortstack.operators.phenotypes import current_phenotypes
+from cohortstack.plans.genotypes import study_clean_calls
+from cohortstack.plans.variants import kept_calls
+from cohortstack.sources.tables import Study
 from cohortstack.streaming.phenotypes import run_upsert
 
 
@@ -110,3 +113,10 @@ def test_equal_frequencies_tie(spark):
     table = spark.createDataFrame([("K", i, i, snp, dose * 2) for i, snp, dose in calls], "cohort string, fid string, iid string, snp string, dosage tinyint")
     rows = {r.snp: r for r in allele_frequencies(table).collect()}
     assert rows["high"].maf_rank == rows["low"].maf_rank == 3 * 10**17
+
+
+def test_kept_calls_are_not_searched_for_repeats_again(spark, sf0001):
+    clean = study_clean_calls(Study.load(spark, sf0001))
+    kept = kept_calls(clean)
+    assert kept.dtypes == clean.dtypes and kept.exceptAll(clean).count() == clean.exceptAll(kept).count() == 0
+    assert "Aggregate" not in kept._jdf.queryExecution().optimizedPlan().toString()
