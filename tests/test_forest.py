@@ -97,3 +97,33 @@ def test_tuning_and_small_tables(spark, rows):
     assert L.learner("random_forest").fit(one, ["a", "b"]).transform(one).first().predicted == 1
     with pytest.raises(ValueError, match="at least one row"):
         L.learner("random_forest").fit(one.limit(0), ["a", "b"])
+
+
+def scores(model: L.Fitted, table) -> pd.Series:
+    return model.transform(table).toPandas().set_index("id")["probability"].sort_index()
+
+
+def test_large_tables_and_forests_are_divided(rows, monkeypatch):
+    learner = forest.ForestLearner(trees=6, depth=7)
+    whole = learner.fit(rows, FEATURES, 1)
+    expected = scores(whole, rows)
+    monkeypatch.setattr(forest, "BYTES_IN_TASK", 60 * len(FEATURES))  # a task may hold 60 rows
+    parts = learner.fit(rows, FEATURES, 1)
+    same(whole, parts)
+    monkeypatch.setattr(forest, "NODES_IN_TASK", 100)
+    monkeypatch.setattr(forest, "ROWS_IN_TILE", 70)
+    large = forest.ForestFitted(parts.name, parts.features, parts.table)
+    pd.testing.assert_series_equal(scores(large, rows), expected)
+    assert "nodes" not in vars(large)  # they stayed in their table
+
+
+@pytest.mark.parametrize("task_rows", [300, 60])
+def test_folds_are_scored_by_trees_that_left_them_out(rows, monkeypatch, task_rows):
+    monkeypatch.setattr(forest, "BYTES_IN_TASK", task_rows * len(FEATURES))
+    settings = [{"trees": 6}, {"trees": 4, "depth": 3}]
+    scored = forest.ForestLearner.score_folds(rows, FEATURES, settings, 3, 9).toPandas()
+    assert len(scored) == 600
+    models = forest.ForestLearner.fit_folds(rows, FEATURES, settings, 3, 9)
+    for i, fold in ((0, 1), (1, 3)):
+        own = scored[(scored["setting"] == i) & (scored["fold"] == fold)]["probability"]
+        assert sorted(own) == pytest.approx(sorted(scores(models[i, fold], rows.where(F.col("_fold") == fold))))
