@@ -3,6 +3,8 @@ k-NN matches a brute-force search, and a saved model scores identically after lo
 
 from __future__ import annotations
 
+import dataclasses
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -56,6 +58,25 @@ def test_knn_matches_brute_force(spark):
         assert got[row["id"]] == pytest.approx(tr["pheno"].to_numpy()[order].mean())
 
 
+def test_knn_finds_the_nearest_rows_across_tiles(spark):
+    df = make(spark, 900, seed=8)
+    train, test = df.where("id < 'r0300'"), df.where("id >= 'r0300'")
+    whole = L.learner("knn").fit(train, ["a", "b", "c"])
+    tiled = dataclasses.replace(whole, tile=64)
+    joined = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(joined)
+    spark.conf.set(joined, "false")  # tiles of small tables would all meet in one task
+    try:
+        scores = [{r.id: r.probability for r in model.transform(test).collect()} for model in (whole, tiled)]
+    finally:
+        spark.conf.set(joined, before)
+    x, y = (np.array([r[1:4] for r in part.select("id", "a", "b", "c").orderBy("id").collect()]) for part in (train, test))
+    cases = np.array([r.pheno for r in train.orderBy("id").collect()])
+    nearest = np.argsort(((y[:, None] - x) ** 2).sum(2), axis=1)[:, :5]
+    expected = dict(zip((r.id for r in test.select("id").orderBy("id").collect()), cases[nearest].mean(1)))
+    assert scores == [pytest.approx(expected)] * 2
+
+
 def test_saved_model_scores_identically(spark, tmp_path):
     df = make(spark, 200, seed=7)
     model = L.learner("lda").fit(df.where("role='train'"), ["a", "b", "c"])
