@@ -118,3 +118,10 @@ def test_linear_fits_do_not_depend_on_where_the_steps_are_made(spark, kind):
     in_passes = L.newton_linear(data, 3, kind, problems, 50, bytes_in_task=0)
     assert np.allclose(in_tasks, in_passes, atol=1e-6)
     assert not np.allclose(in_tasks[2], in_tasks[4], atol=1e-3)
+
+
+def test_ten_thousand_people_are_fitted_without_passes_over_all_rows(spark, monkeypatch):
+    monkeypatch.setattr(L, "grouped_sums", None)
+    data = spark.range(10_000).selectExpr(
+        "transform(sequence(1, 103), j -> hash(id, j) / 2147483648D) AS _x", "cast(id % 2 AS int) AS _y", "cast(id % 5 AS int) + 1 AS _fold")
+    assert len(L.newton_linear(data, 103, "logistic", [(1, lambda rows: 0.1)], 25)[0]) == 104
