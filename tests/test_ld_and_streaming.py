@@ -52,6 +52,21 @@ def test_ld_pairs_match_brute_force(spark):
         assert got[k][0] == n and got[k][1] == pytest.approx(r2, abs=1e-9)
 
 
+def test_vectors_are_sent_per_tile_and_not_per_pair(spark):
+    calls, variants = genotypes(spark, n=40, m=100)
+    positions, blocks = LD.sample_positions(calls, block=16)
+    vectors = LD.dosage_vectors(calls, positions)
+    pairs = LD.window_pairs(variants, 10**9)
+    assert blocks == 3 and pairs.count() > 4000
+    assert LD.meeting_vectors(pairs, vectors).count() <= 3 * vectors.count()
+    found = {(r.snp_a, r.snp_b): (r.n, r.r) for r in LD.pair_correlations(pairs, vectors).collect()}
+    wide = calls.toPandas().pivot(index="fid", columns="snp", values="dosage").astype(float)
+    expected, both = wide.corr(), wide.notna().astype(int)
+    assert len(found) == pairs.count()
+    for (a, b), (n, r) in found.items():
+        assert n == both[a] @ both[b] and r == pytest.approx(expected.loc[a, b], abs=1e-9)
+
+
 def test_pruned_panel_has_no_strong_pair(spark):
     calls, variants = genotypes(spark)
     freqs = calls.groupBy("snp").agg((F.avg("dosage") / 2).alias("f"))
